@@ -35,7 +35,7 @@ def test_degree_operators_on_toy_graph(spark):
         degrees.weighted_degrees(edges, 5)).collect()}
     assert leaders == {"i": (3, 16), "o": (1, 11), "t": (3, 23)}
     bal = {r.vertex_id: r.diff for r in degrees.degree_balance(edges).collect()}
-    assert bal == {1: 3, 2: -3, 3: 0, 4: 1}
+    assert bal == {1: 3, 2: -3, 3: -1, 4: 1}
     assert sum(bal.values()) == 0
 
 
