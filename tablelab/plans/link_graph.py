@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelab.operators.graph import degrees
 from tablelab.session import work_path
@@ -120,3 +121,95 @@ SELECT v AS vertex_id, COUNT(*) AS degree, 3 + 4 * LOG2(COUNT(*)) AS size FROM (
   SELECT src AS v FROM link_edges UNION ALL SELECT dst FROM link_edges)
 GROUP BY v
 """
+
+
+# ---------------------------------------------------------------- PageRank
+
+def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every vertex id after ten iterations (rank at dead ends is lost)."""
+    from tablelab.operators.graph.rank import pagerank as run
+    return run(_edges(spark, tables_dir), 0.85, 10, state_dir=work_path(spark, "pagerank_state"))
+
+
+def pagerank_top_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest PageRank scores after 10, 25 and 50 iterations, from one run."""
+    from tablelab.operators.graph.rank import top_ranked
+    return top_ranked(_edges(spark, tables_dir), (10, 25, 50), 10, state_dir=work_path(spark, "pagerank_state"))
+
+
+def _pagerank_sql(iterations: int) -> str:
+    """PageRank unrolled into one CTE per iteration."""
+    parts = ["e AS (SELECT src, dst FROM link_edges)",
+             "n AS (SELECT GREATEST(MAX(src), MAX(dst)) + 1 AS n FROM e)",
+             "od AS (SELECT src, COUNT(*) AS k FROM e GROUP BY src)",
+             "a AS (SELECT e.src, e.dst, 1.0 / od.k AS share FROM e JOIN od USING (src))",
+             "r0 AS (SELECT range AS v, 1.0 / n.n AS r FROM n, range(n.n))"]
+    for i in range(1, iterations + 1):
+        parts.append(
+            f"r{i} AS (SELECT r.v, 0.15 / n.n + COALESCE(c.c, 0) AS r FROM r{i-1} r CROSS JOIN n LEFT JOIN "
+            f"(SELECT a.dst AS v, 0.85 * SUM(a.share * p.r) AS c FROM a JOIN r{i-1} p ON a.src = p.v GROUP BY a.dst) c "
+            f"ON c.v = r.v)")
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+PAGERANK_SQL = _pagerank_sql(10) + "SELECT v AS vertex_id, r::DOUBLE AS score FROM r10"
+
+PAGERANK_TOP_SNAPSHOTS_SQL = _pagerank_sql(50) + " UNION ALL ".join(
+    f"(SELECT {i} AS iterations, CAST(ROW_NUMBER() OVER (ORDER BY r DESC, v) AS INTEGER) AS rank, v AS vertex_id, "
+    f"r::DOUBLE AS score FROM r{i} ORDER BY r DESC, v LIMIT 10)" for i in (10, 25, 50))
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_distinct_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct vertices and distinct targets of the link graph."""
+    from tablelab.operators.approx import approx_distinct_ends
+    return approx_distinct_ends(_edges(spark, tables_dir))
+
+
+def approx_weight_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edge weight at probabilities 0.5, 0.9, 0.99 and 0.999, rank error well under 0.001."""
+    from tablelab.operators.approx import approx_quantiles
+    return approx_quantiles(_edges(spark, tables_dir), "weight", (0.5, 0.9, 0.99, 0.999))
+
+
+def approx_heavy_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vertices receiving at least one percent of all edge rows."""
+    from tablelab.operators.approx import heavy_hitters
+    return heavy_hitters(_edges(spark, tables_dir), "dst", 0.01)
+
+
+def read_packed_edges_from(spark: SparkSession, path: str) -> DataFrame:
+    """Edges from packed big-endian (src, dst) int32 records under ``path``."""
+    from tablelab.sources.packed import read_packed_records
+    return read_packed_records(spark, path, ("src", "dst"), ">")
+
+
+def write_clustered_edges_to(spark: SparkSession, edges: DataFrame, path: str) -> DataFrame:
+    """Store edges range-clustered by src under ``path``; return the rows with src in 0..999."""
+    from tablelab.sources.catalog import write_clustered
+    write_clustered(edges, path, "src")
+    return spark.read.parquet(path).filter(F.col("src").between(0, 999))
+
+
+def write_clustered_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The link graph stored range-clustered by source; rows of sources 0..999 read back."""
+    return write_clustered_edges_to(spark, _edges(spark, tables_dir), work_path(spark, "edges_by_src"))
+
+
+WRITE_CLUSTERED_EDGES_SQL = "SELECT src, dst, weight FROM link_edges WHERE src BETWEEN 0 AND 999"
+
+
+def export_tab_separated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The degree balance histogram written as one tab-separated file, read back as numbered lines."""
+    hist = degrees.balance_histogram(degrees.degree_balance(_edges(spark, tables_dir)))
+    out = work_path(spark, "balance_histogram_tsv")
+    write_delimited(hist, out, sep="\t", single_file=True, order_by=["diff"])
+    from tablelab.sources.delimited import read_numbered_lines
+    return read_numbered_lines(spark, out)
+
+
+EXPORT_TAB_SEPARATED_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY diff) AS line_no, CAST(diff AS VARCHAR) || chr(9) || CAST(count AS VARCHAR) AS line
+FROM ({DEGREE_BALANCE_HISTOGRAM_SQL})
+"""

@@ -96,3 +96,16 @@ def read_feature_table(spark: SparkSession, path: str, label: str | None = None,
         cols.append(c.alias(name if header else f"f{i}"))
     cols.append(F.col(f"`{label_name}`").cast("int").alias("label"))
     return df.select(*cols)
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` with 1-based line numbers, in file order.
+
+    Meant for single-file exports of bounded size; line numbers follow file name order,
+    then position within the file.
+    """
+    lines = spark.read.text(path).withColumn("_f", F.input_file_name()) \
+        .withColumn("_m", F.monotonically_increasing_id())
+    from pyspark.sql import Window
+    w = Window.orderBy("_f", "_m")
+    return lines.select(F.row_number().over(w).cast("bigint").alias("line_no"), F.col("value").alias("line"))
