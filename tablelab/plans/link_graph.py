@@ -213,3 +213,31 @@ EXPORT_TAB_SEPARATED_SQL = f"""
 SELECT ROW_NUMBER() OVER (ORDER BY diff) AS line_no, CAST(diff AS VARCHAR) || chr(9) || CAST(count AS VARCHAR) AS line
 FROM ({DEGREE_BALANCE_HISTOGRAM_SQL})
 """
+
+
+# ---------------------------------------------------------------- sampled distances
+
+SAMPLE_SOURCES = 64
+SAMPLE_SEED = 3
+
+
+def sampled_path_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diameter (a lower bound) and mean shortest-path length (an estimate) of the link graph,
+    from breadth-first searches out of a seeded sample of 64 source vertices.
+
+    Arcs are the distinct (src, dst) pairs; the sample is the 64 vertices with the
+    smallest seeded hash, so it is reproducible and independent of partitioning.
+    """
+    from tablelab.functions.hashing import seeded_uniform
+    from tablelab.operators.graph.paths import search_levels
+    from tablelab.operators.relational import top_k
+    arcs = _edges(spark, tables_dir).select("src", "dst")
+    verts = arcs.select(F.explode(F.array("src", "dst")).alias("vertex_id")).distinct()
+    sample = top_k(verts.withColumn("_u", seeded_uniform(SAMPLE_SEED, F.col("vertex_id"))),
+                   [F.col("_u"), F.col("vertex_id")], SAMPLE_SOURCES, rank_col=None).select("vertex_id")
+    s = search_levels(arcs, sources=sample)
+    n_sources = min(SAMPLE_SOURCES, verts.count())
+    avg = s.distance_sum / s.reachable_pairs if s.reachable_pairs else None
+    return spark.createDataFrame([(n_sources, s.reachable_pairs, s.max_distance, avg)],
+                                 "n_sources bigint, reachable_pairs bigint, diameter_lower_bound bigint, "
+                                 "avg_path_length double")
