@@ -7,6 +7,8 @@ key (so an equality filter reads one bucket) and sorting within files on a range
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +16,28 @@ from pyspark.sql import functions as F
 
 
 def publish_table(df: DataFrame, name: str, bucket_by: str | None = None, num_buckets: int = 8,
-                  sort_by: Sequence[str] = ()) -> None:
-    """Replace the managed table ``name`` with ``df``.
+                  sort_by: Sequence[str] = ()) -> str:
+    """Replace the table ``name`` with ``df``; returns the new storage folder.
 
-    With ``bucket_by``, rows are first hash-partitioned on that key with the same hash the
-    bucketing uses, so each task writes exactly one bucket file.
+    Each publication is written to a fresh snapshot folder under the warehouse and the
+    catalog entry is repointed to it, so readers of the old version are never cut off
+    mid-read and nothing is deleted.  With ``bucket_by``, rows are first hash-partitioned
+    on that key with the hash bucketing uses, so each task writes exactly one bucket file.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer_df = df
-    if bucket_by:
-        writer_df = df.repartition(num_buckets, bucket_by)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    location = f"{warehouse}/{name}/snapshot-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    writer_df = df.repartition(num_buckets, bucket_by) if bucket_by else df
     if sort_by and not bucket_by:
         writer_df = writer_df.sortWithinPartitions(*sort_by)
-    writer = writer_df.write.mode("overwrite").format("parquet")
+    writer = writer_df.write.mode("errorifexists").format("parquet").option("path", location)
     if bucket_by:
         writer = writer.bucketBy(num_buckets, bucket_by)
         if sort_by:
             writer = writer.sortBy(*sort_by)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     writer.saveAsTable(name)
+    return location
 
 
 def describe_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
