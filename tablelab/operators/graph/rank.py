@@ -63,6 +63,7 @@ class PageRankRun:
         self.checkpoint_every = checkpoint_every
         self.sources = self.arcs.select(F.col("src").alias("v")).distinct().checkpoint()
         self.iteration = 0
+        self._cached = []
         self.contrib = None
         self.ranks = self.sources.withColumn("r", F.lit(1.0 / self.n if self.n else 0.0))
 
@@ -70,10 +71,19 @@ class PageRankRun:
         contrib = (self.arcs.join(self.ranks, self.arcs.src == self.ranks.v)
                    .groupBy(F.col("dst").alias("v"))
                    .agg((F.sum(F.col("share") * F.col("r")) * F.lit(self.damping)).alias("c")))
-        self.contrib = contrib.checkpoint()
-        self.ranks = (self.sources.join(self.contrib, "v", "left")
-                      .select("v", (F.lit(self.base) + F.coalesce("c", F.lit(0.0))).alias("r"))).checkpoint()
         self.iteration += 1
+        # Cached every iteration; lineage is cut with a reliable checkpoint every few.
+        cut = self.iteration % self.checkpoint_every == 0
+        self.contrib = contrib.checkpoint() if cut else contrib.persist()
+        ranks = (self.sources.join(self.contrib, "v", "left")
+                 .select("v", (F.lit(self.base) + F.coalesce("c", F.lit(0.0))).alias("r")))
+        ranks = ranks.checkpoint() if cut else ranks.persist()
+        if not cut:
+            ranks.count()
+        for old in self._cached:
+            old.unpersist()
+        self._cached = [self.contrib, ranks]
+        self.ranks = ranks
         if self.state_dir and self.iteration % self.checkpoint_every == 0:
             # One partition per saved iteration; a rerun overwrites only its own partition.
             (self.contrib.withColumn("iteration", F.lit(self.iteration)).write
