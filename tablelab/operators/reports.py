@@ -2,7 +2,7 @@
 
 Members are ``(item_id, member_id, member_name, ...)`` rows (cast credits of films) and
 items carry a score.  Repeated credit rows are kept throughout: they count in every total
-and multiply the pair counts, as the reports have always done.  Names are per member the
+and multiply the pair counts, so totals reflect the export as delivered.  Names are per member the
 smallest non-null spelling, never a grouping key, so one member with two spellings stays
 one member.
 """

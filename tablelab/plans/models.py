@@ -133,7 +133,7 @@ def _forest_grid(spark, tables_dir):
     def predict(model, df):
         return model.transform(df)
 
-    results = models.grid_search(folded, "y", FOREST_GRID, fit, predict, FOLDS, parallelism=8)
+    results = models.grid_search(folded, "y", FOREST_GRID, fit, predict, FOLDS, parallelism=4)
     return _pick_best(results, [lambda r: r["num_trees"], lambda r: r["max_depth"]])
 
 
@@ -160,7 +160,7 @@ def _svm_grid(spark, tables_dir):
         col, m = model
         return m.transform(df)
 
-    results = models.grid_search(folded, "y", SVM_GRID, fit, predict, FOLDS, parallelism=8)
+    results = models.grid_search(folded, "y", SVM_GRID, fit, predict, FOLDS, parallelism=4)
     return _pick_best(results, [lambda r: r["c"], lambda r: 0 if r["kernel"] == "linear" else 1])
 
 
