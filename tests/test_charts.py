@@ -49,3 +49,32 @@ def test_population_chart(spark, sf001):
                 assert r.label.endswith("%)")
             else:
                 assert r.label is None
+
+
+def test_number_parsing_and_flags(spark):
+    from tablelab.functions.numbers import flag_keywords, flag_threshold, parse_number
+    # Made-up raw price and description texts covering the awkward forms.
+    rows = [("38.34", "a wholesale lot"), ("", "Discount only"), (" 45 ", None), ("n/a", "presale\nitem"),
+            ("1,299.00", "nothing"), ("$19.99", "best offer"), ("1e3", "x"), ("-5", "x"), (None, "x"),
+            ("2.20E+07", "x")]
+    df = spark.createDataFrame(rows, "price string, description string")
+    got = df.select(parse_number("price").alias("v"), flag_threshold(parse_number("price"), 100).alias("h"),
+                    flag_keywords("description", ("discount", "offer", "sale")).alias("k")).collect()
+    assert [r.v for r in got] == [38.34, None, 45.0, None, None, None, 1000.0, -5.0, None, 22000000.0]
+    assert [r.h for r in got] == [0, None, 0, None, None, None, 1, 0, None, 1]
+    assert [r.k for r in got] == [1, 0, None, 1, 0, 1, 0, 0, 0, 0]
+
+
+
+def test_bins_on_cut_values(spark):
+    from pyspark.sql import functions as F
+
+    from tablelab.functions import scales
+    cuts = scales.anchor_cuts(F.array(F.lit(0.0), F.lit(8.0), F.lit(74.0)), 9)
+    first = spark.range(1).select(cuts.alias("c")).first().c
+    assert [round(c, 2) for c in first] == [1.78, 3.56, 5.33, 7.11, 15.33, 30.0, 44.67, 59.33]
+    vals = spark.createDataFrame([(0.0,), (30.0,), (100.0,), (-1.0,), (None,)], "x double")
+    out = vals.select(scales.bin_index(F.col("x"), cuts).alias("b"),
+                      scales.bin_label(scales.bin_index(F.col("x"), cuts), cuts).alias("l")).collect()
+    assert [r.b for r in out] == [0, 6, 8, 0, None]
+    assert [r.l for r in out] == [0, 30, 59, 0, None]
