@@ -8,11 +8,10 @@ a private folder is created only for a local-mode session; on a cluster that is
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,10 +60,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_dir(path: str) -> str | None:
-    """The local file-system path behind a ``file:`` URI, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path and os.path.isabs(path):
-        return path
-    return None
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared scratch root and read back.
+
+    Cuts the lineage like a checkpoint but computes the frame only once, and survives lost
+    executors because the files lie in the shared folder.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
