@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelab.session import stored
+
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*(?:>|\Z)"
                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -49,6 +51,10 @@ _SIBLINGS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "
              "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
 
+#: Tasks that share a host's pages when paths are joined, not broadcast.
+_SALTS = 64
+
+
 @dataclass
 class Element:
     """An open element: its path, whether it is furniture, and the text of its blocks so far."""
@@ -205,17 +211,26 @@ def host_paths(pages: DataFrame) -> DataFrame:
     return votes.groupBy("host").agg(F.max_by("path", F.struct("n", F.round("score", 3), "path")).alias("path"))
 
 
-def extract_pages(pages: DataFrame) -> DataFrame:
+def extract_pages(pages: DataFrame, broadcast_bytes: int = 16 << 20) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
+    The winning paths are broadcast if they take up to ``broadcast_bytes``, so that pages needn't
+    move; beyond that, pages meet them in a join that splits large hosts.
     Null and empty pages have the empty text.  Repeated rows stay; other columns are ignored.
     """
     @F.pandas_udf("string")
     def extract(html: pd.Series, path: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, p) for h, p in zip(html, path)], dtype=object)
 
-    winners = host_paths(pages)
-    read = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
-    return (read.join(winners, "host", "left")
+    winners = stored(host_paths(pages), "host-paths")
+    size = winners.agg(F.sum(F.octet_length("host") + F.octet_length("path"))).first()[0] or 0
+    read = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"),
+                        F.pmod(F.xxhash64("page_id", "url"), F.lit(_SALTS)).alias("salt"))
+    if size <= broadcast_bytes:
+        joined = read.join(F.broadcast(winners), "host", "left")
+    else:  # a host's pages are spread over tasks, each with a copy of its path
+        salts = F.sequence(F.lit(0).cast("bigint"), F.lit(_SALTS - 1).cast("bigint"))
+        joined = read.join(winners.withColumn("salt", F.explode(salts)), ["host", "salt"], "left")
+    return (joined
             .select("page_id", "url", extract("html", F.col("path")).alias("text"))
             .withColumn("n_chars", F.length("text")))

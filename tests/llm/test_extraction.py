@@ -38,3 +38,5 @@ def test_host_outvotes_a_misleading_page(spark):
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     got = {r.page_id: r.text for r in extraction.extract_pages(pages).collect()}
     assert got[9] == "short story"
+    joined = extraction.extract_pages(pages, broadcast_bytes=0)
+    assert {r.page_id: r.text for r in joined.collect()} == got
