@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablelab.session import stored
 
 #: Documents per key range, on average.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
