@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -88,15 +89,15 @@ def fit_sentences(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: f
             bad.update(found)
     telling = sorted(f for f, n in bad.items() if seen[f] >= least_docs and n >= lift * toxic.mean() * seen[f])
     feature = {f: i for i, f in enumerate(telling)}
-    column, row, bag = [], [], []
+    column, row, bag = array("i"), array("i"), array("i")
     for d, text in enumerate(texts):
         for _, _, tokens in sentences(text):
             found = [feature[f] for t in sorted(tokens) for i, n in enumerate(LENGTHS)
                      if (f := (i, t[:n])) in feature and len(t) > (n or 0)]
-            column += found
-            row += [len(bag)] * len(found)
+            column.extend(found)
+            row.extend([len(bag)] * len(found))
             bag.append(d)
-    column, row, bag = (np.array(x, dtype=np.int32) for x in (column, row, bag))
+    column, row, bag = (np.frombuffer(x, dtype=np.int32) for x in (column, row, bag))
     weights, bias = np.zeros(len(feature)), -4.0
     m, v, mb, vb = np.zeros(len(feature)), np.zeros(len(feature)), 0.0, 0.0
     for t in range(1, steps + 1):
