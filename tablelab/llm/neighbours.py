@@ -27,7 +27,7 @@ BLOCK_QUERIES = 2_048
 def nearest(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     """Indices of the ``k`` nearest ``rows`` of each query, in no set order."""
     squares = (rows ** 2).sum(axis=1)
-    parts = [np.argpartition(squares - 2 * q @ rows.T, min(k, len(rows)) - 1, axis=1)[:, :k]
+    parts = [np.argpartition(squares - 2 * q @ rows.T, min(k, len(rows)) - 1, axis=1)[:, :k].copy()
              for q in np.array_split(queries, len(queries) // 256 + 1)]
     return np.concatenate(parts)
 
