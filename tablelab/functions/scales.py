@@ -44,12 +44,12 @@ def anchor_cuts(anchors: Column, bins: int = 9) -> Column:
     n = F.size(a)
 
     def cut(i: int) -> Column:
-        h = (n - 1) * F.lit(i / bins)
-        lo = F.floor(h).cast("int")
-        hi = F.least(lo + 1, n - 1)
+        steps = (n - 1) * i
+        lo = F.floor(steps / bins).cast("int")
         a_lo = F.element_at(a, lo + 1)
-        a_hi = F.element_at(a, hi + 1)
-        return a_lo + (a_hi - a_lo) * (h - lo)
+        a_hi = F.element_at(a, F.least(lo + 2, n))
+        # Whole numbers are multiplied before the division, so that a cut on one is met exactly.
+        return a_lo + (a_hi - a_lo) * (steps % bins) / bins
 
     return F.array(*[cut(i) for i in range(1, bins)])
 

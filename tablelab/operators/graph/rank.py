@@ -11,8 +11,9 @@ Only vertices with outgoing arcs carry rank into the next iteration, so the loop
 one row per source vertex; the full score table is formed only when asked for, by joining
 the last contributions onto ``spark.range(N)``.  Arcs are collapsed to (src, dst, share),
 partitioned on src and checkpointed once, so each iteration shuffles only contributions.
-With ``state_dir`` the rank state is written every ``checkpoint_every`` iterations and a
-rerun resumes from the last complete write.
+With ``state_dir`` the rank state is written every ``checkpoint_every`` iterations, in a
+subfolder named by a fingerprint of the arcs and the damping, and a rerun over the same graph
+resumes from the last complete write.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ class PageRankRun:
         self.damping = damping
         self.arcs, self.n = _prepare(edges, src, dst)
         self.base = (1.0 - damping) / self.n if self.n else 0.0
-        self.state_dir = state_dir
+        self.state_dir = state_dir and f"{state_dir.rstrip('/')}/{self._fingerprint()}"
         self.checkpoint_every = checkpoint_every
         self.sources = self.arcs.select(F.col("src").alias("v")).distinct().checkpoint()
         self.iteration = 0
@@ -67,6 +68,12 @@ class PageRankRun:
         self.contrib = None
         self.ranks = self.sources.withColumn("r", F.lit(1.0 / self.n if self.n else 0.0))
 
+    def _fingerprint(self) -> str:
+        """Equal for equal arcs and damping, whatever the order of the edge rows."""
+        total = self.arcs.agg(F.count("src").alias("n"),
+                              F.sum(F.xxhash64("src", "dst", "share").cast("decimal(38,0)")).alias("h")).first()
+        return f"{total.n}-{total.h or 0}-{self.damping}"
+
     def _step(self) -> None:
         contrib = (self.arcs.join(self.ranks, self.arcs.src == self.ranks.v)
                    .groupBy(F.col("dst").alias("v"))

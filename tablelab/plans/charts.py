@@ -164,9 +164,8 @@ def crime_heatmap_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cut_sql(i: int) -> str:
-    h = f"(2.0 * {i} / 9)"
-    lo = f"CAST(floor({h}) AS INTEGER)"
-    return (f"(a[{lo} + 1] + (a[least({lo} + 2, 3)] - a[{lo} + 1]) * ({h} - {lo}))")
+    lo, rest = divmod(2 * i, 9)
+    return f"(a[{lo + 1}] + (a[{min(lo + 2, 3)}] - a[{lo + 1}]) * {rest} / 9)"
 
 
 CRIME_HEATMAP_BINS_SQL = f"""

@@ -26,12 +26,10 @@ def _credits(spark, tables_dir):
 # ---------------------------------------------------------------- catalogue load and checks
 
 def load_film_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish catalog_films (bucketed by film_id, sorted by score) and catalog_credits
-    (bucketed and sorted by cast_id), replacing earlier versions, and describe them."""
-    publish_table(_films(spark, tables_dir), "catalog_films", bucket_by="film_id",
-                  sort_by=("score", "film_id"))
-    publish_table(_credits(spark, tables_dir), "catalog_credits", bucket_by="cast_id",
-                  sort_by=("cast_id",))
+    """Publish catalog_films (clustered by score and film_id) and catalog_credits (clustered by
+    cast_id), replacing earlier versions, and describe them."""
+    publish_table(_films(spark, tables_dir), "catalog_films", ["score", "film_id"])
+    publish_table(_credits(spark, tables_dir), "catalog_credits", ["cast_id", "film_id"])
     return describe_tables(spark, ["catalog_films", "catalog_credits"])
 
 
@@ -130,6 +128,37 @@ ORDER BY collaboration_score DESC, cast_name ASC NULLS LAST, cast_id ASC LIMIT 5
 """
 
 
+#: The strong collaborations as a view: repeated credits are counted once and multiplied.
+GOOD_COLLABORATION_VIEW = """
+WITH c AS (SELECT film_id, cast_id, COUNT(*) AS n FROM parquet.`{credits}` GROUP BY film_id, cast_id),
+p AS (SELECT a.cast_id AS cast_id_1, b.cast_id AS cast_id_2, a.n * b.n AS n, f.score
+      FROM c a JOIN c b ON a.film_id = b.film_id AND a.cast_id < b.cast_id
+      JOIN parquet.`{films}` f ON f.film_id = a.film_id)
+SELECT cast_id_1, cast_id_2, SUM(n) AS movie_count,
+       SUM(n * score) / SUM(CASE WHEN score IS NOT NULL THEN n END) AS average_movie_score
+FROM p GROUP BY cast_id_1, cast_id_2 HAVING movie_count > 2 AND average_movie_score > 40
+"""
+CAST_COLLABS_VIEW = """
+SELECT cast_id_1 AS cast_id FROM good_collaboration UNION SELECT cast_id_2 FROM good_collaboration
+"""
+
+
+def collaboration_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish good_collaboration and cast_collabs as views over the film tables, and describe them.
+
+    One row per view column: view_name, column_name, position, data_type, row_count, and on
+    average_movie_score its mean over the view.
+    """
+    root = tables_dir.rstrip("/")
+    source = GOOD_COLLABORATION_VIEW.format(credits=f"{root}/film_credits.parquet", films=f"{root}/films.parquet")
+    spark.sql(f"CREATE OR REPLACE VIEW good_collaboration AS {source}")
+    spark.sql(f"CREATE OR REPLACE VIEW cast_collabs AS {CAST_COLLABS_VIEW}")
+    mean = spark.table("good_collaboration").agg(F.avg("average_movie_score").alias("mean"))
+    listed = describe_tables(spark, ["good_collaboration", "cast_collabs"]).withColumnRenamed("table_name", "view_name")
+    on_score = F.when(F.col("column_name") == "average_movie_score", F.col("mean"))
+    return scales.with_global(listed, mean).withColumn("mean_value", on_score).drop("mean")
+
+
 def collaborating_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct members on either side of a strong collaboration."""
     return reports.collaborating_members(_strong(spark, tables_dir))
@@ -293,14 +322,15 @@ def scale_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vote counts on a clamped log scale over a domain widened to powers of ten."""
     x = _films(spark, tables_dir).select("film_id", parse_number("votes").alias("x"))
     c = F.greatest(F.col("x"), F.lit(0.1))
-    dom = x.agg(F.floor(F.log10(F.min(c))).alias("_lo"), F.ceil(F.log10(F.max(c))).alias("_hi"))
+    dom = x.filter("x is not null").agg(F.floor(F.log10(F.min(c))).alias("_lo"), F.ceil(F.log10(F.max(c))).alias("_hi"))
     return scales.with_global(x, dom).select(
         "film_id", scales.log_widened(F.col("x"), F.col("_lo"), F.col("_hi"), 0.1).alias("scaled"))
 
 
 SCALE_LOG_SQL = f"""
 WITH x AS (SELECT film_id, {_sql_num('votes')} AS x FROM films),
-m AS (SELECT floor(log10(MIN(greatest(x, 0.1)))) AS lo, ceil(log10(MAX(greatest(x, 0.1)))) AS hi FROM x)
+m AS (SELECT floor(log10(MIN(greatest(x, 0.1)))) AS lo, ceil(log10(MAX(greatest(x, 0.1)))) AS hi FROM x
+      WHERE x IS NOT NULL)
 SELECT film_id, CASE WHEN x IS NULL THEN NULL WHEN hi = lo THEN 0.0
   ELSE least(greatest((log10(greatest(x, 0.1)) - lo) / (hi - lo), 0.0), 1.0) END AS scaled FROM x, m
 """

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.operators.graph import degrees
-from tablelab.session import work_path
+from tablelab.operators.graph.components import connected_components
+from tablelab.session import state_path, work_path
 from tablelab.sources.delimited import write_delimited
 from tablelab.sources.tables import read_table
 
@@ -128,13 +129,24 @@ GROUP BY v
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of every vertex id after ten iterations (rank at dead ends is lost)."""
     from tablelab.operators.graph.rank import pagerank as run
-    return run(_edges(spark, tables_dir), 0.85, 10, state_dir=work_path(spark, "pagerank_state"))
+    return run(_edges(spark, tables_dir), 0.85, 10, state_dir=state_path(spark, "pagerank"))
 
 
 def pagerank_top_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten highest PageRank scores after 10, 25 and 50 iterations, from one run."""
     from tablelab.operators.graph.rank import top_ranked
-    return top_ranked(_edges(spark, tables_dir), (10, 25, 50), 10, state_dir=work_path(spark, "pagerank_state"))
+    return top_ranked(_edges(spark, tables_dir), (10, 25, 50), 10, state_dir=state_path(spark, "pagerank"))
+
+
+def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The connected component of every vertex, whatever the direction of its links, and its size."""
+    edges = _edges(spark, tables_dir)
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex_id")).distinct()
+    parts = connected_components(edges, "src", "dst").withColumnRenamed("vertex", "vertex_id")
+    found = vertices.join(parts, "vertex_id", "left") \
+                    .select("vertex_id", F.coalesce("component", "vertex_id").alias("component"))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return found.join(sizes, "component").select("vertex_id", "component", "component_size")
 
 
 def _pagerank_sql(iterations: int) -> str:

@@ -3,16 +3,17 @@ reports: splits, scaling, classifiers, tuning, components and regression errors.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LinearSVC, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.hashing import seeded_uniform
-from tablelab.operators.ml import models
+from tablelab.operators.ml import models, svm
 from tablelab.operators.ml.sampling import split_train_test as split_rows
 from tablelab.operators.ml.sampling import standardize as zscore
 from tablelab.operators.ml.sampling import stratified_folds
 from tablelab.plans.charts import enrich_counties
+from tablelab.session import stored
 from tablelab.sources.tables import read_table
 
 FEATURES = tuple(f"x{i}" for i in range(14))
@@ -49,8 +50,7 @@ SELECT sample_id, CASE WHEN CAST(('0x' || substr(md5('100:' || CAST(sample_id AS
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sensor feature z-scored with the mean and population deviation of all rows."""
     rows = _eeg(spark, tables_dir)
-    return zscore(rows, rows, FEATURES, keep=("sample_id",)).join(rows.select("sample_id", "y"), "sample_id") \
-        .select("sample_id", *Z, "y")
+    return zscore(rows, rows, FEATURES, keep=("sample_id", "y")).select("sample_id", *Z, "y")
 
 
 STANDARDIZE_SQL = "WITH s AS (SELECT " + ", ".join(
@@ -89,30 +89,28 @@ def rank_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _standardized_split(spark, tables_dir):
+    """z-scored features by the train rows, with sample_id, split and y."""
     rows = _split(spark, tables_dir)
-    z = zscore(rows.filter("split = 'train'"), rows, FEATURES, keep=("sample_id", "split", "y"))
-    return models.assemble(z, Z, "zvec")
+    return stored(zscore(rows.filter("split = 'train'"), rows, FEATURES, keep=("sample_id", "split", "y")), "samples")
 
 
-def linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Linear support-vector classifier (C = 1) on standardized features, scored per split."""
-    z = _standardized_split(spark, tables_dir).persist()
-    train = z.filter("split = 'train'")
-    model = models.fit_linear_svm(train, "zvec", "y", SVM_C, train.count())
-    return _scored(models.svm_scores(model, z, "zvec"))
+def _svm(spark, tables_dir, model: svm.Svm) -> DataFrame:
+    """One support-vector classifier fitted on the train rows and scored per split."""
+    z = _standardized_split(spark, tables_dir).withColumn("is_test", (F.col("split") == "test").cast("int"))
+    weights, _ = svm.fit_svms(z.filter("is_test = 0"), Z, "y", [model], RBF_GAMMA)
+    hits = svm.svm_hits(z, Z, "y", [model], weights, RBF_GAMMA, "is_test")
+    return hits.select(F.when(F.col("grp") == 1, "test").otherwise("train").alias("split"), "n",
+                       (F.col("hits") / F.col("n")).alias("accuracy"))
 
 
-def _rbf(z: DataFrame) -> DataFrame:
-    return models.fourier_features(z, list(Z), RBF_GAMMA, out="rff")
+def linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear support-vector classifier (C = 1) on standardized features, scored per split."""
+    return _svm(spark, tables_dir, svm.Svm(SVM_C, "linear"))
 
 
 def rbf_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RBF-kernel SVM (gamma 1/14, C = 10) via random Fourier features, scored per split."""
-    z = _standardized_split(spark, tables_dir).drop("zvec")
-    feats = _rbf(z).persist()
-    train = feats.filter("split = 'train'")
-    model = models.fit_linear_svm(train, "rff", "y", RBF_C, train.count())
-    return _scored(models.svm_scores(model, feats, "rff"))
+    return _svm(spark, tables_dir, svm.Svm(RBF_C, "rbf"))
 
 
 def _pick_best(results, order_keys):
@@ -134,6 +132,7 @@ def _forest_grid(spark, tables_dir):
         return model.transform(df)
 
     results = models.grid_search(folded, "y", FOREST_GRID, fit, predict, FOLDS, parallelism=4)
+    folded.unpersist()
     return _pick_best(results, [lambda r: r["num_trees"], lambda r: r["max_depth"]])
 
 
@@ -146,21 +145,23 @@ def forest_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _svm_grid(spark, tables_dir):
-    z = _standardized_split(spark, tables_dir).filter("split = 'train'").drop("zvec")
-    folded = stratified_folds(_rbf(z), "sample_id", "y", FOLDS, SPLIT_SEED)
-    folded = models.assemble(folded, Z, "zvec").persist()
-
-    def fit(train, s):
-        col = "rff" if s["kernel"] == "rbf" else "zvec"
-        n = train.count()
-        return (col, LinearSVC(featuresCol=col, labelCol="y", regParam=1.0 / (s["c"] * n), standardization=False,
-                               maxIter=100, tol=1e-4).fit(train))
-
-    def predict(model, df):
-        col, m = model
-        return m.transform(df)
-
-    results = models.grid_search(folded, "y", SVM_GRID, fit, predict, FOLDS, parallelism=4)
+    """Scores of every setting over ten folds; all fits advance together."""
+    z = _standardized_split(spark, tables_dir).filter("split = 'train'")
+    folded = stored(stratified_folds(z, "sample_id", "y", FOLDS, SPLIT_SEED), "folds")
+    fits = [svm.Svm(s["c"], s["kernel"], k) for s in SVM_GRID for k in range(FOLDS)]
+    weights, seconds = svm.fit_svms(folded, Z, "y", fits, RBF_GAMMA, fold="fold")
+    hits = {(r.model, r.grp): r for r in svm.svm_hits(folded, Z, "y", fits, weights, RBF_GAMMA, "fold").collect()}
+    results = []
+    for i, setting in enumerate(SVM_GRID):
+        valid, train = [], []
+        for at in range(i * FOLDS, (i + 1) * FOLDS):
+            seen = [r for (m, g), r in hits.items() if m == at and g != fits[at].held_out]
+            unseen = [r for (m, g), r in hits.items() if m == at and g == fits[at].held_out]
+            train.append(sum(r.hits for r in seen) / sum(r.n for r in seen))
+            valid += [r.hits / r.n for r in unseen]
+        results.append({**setting, "mean_validation_score": sum(valid) / len(valid),
+                        "mean_train_score": sum(train) / len(train),
+                        "mean_fit_seconds": sum(seconds[i * FOLDS:(i + 1) * FOLDS]) / FOLDS})
     return _pick_best(results, [lambda r: r["c"], lambda r: 0 if r["kernel"] == "linear" else 1])
 
 
@@ -189,15 +190,8 @@ def eeg_classifier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     add("tuned_forest", f"num_trees={best_f['num_trees']}, max_depth={best_f['max_depth']}",
         _scored(models.classify(model, rows, FEATURES)))
     best_s = [r for r in _svm_grid(spark, tables_dir) if r["best"]][0]
-    z = _standardized_split(spark, tables_dir)
-    if best_s["kernel"] == "rbf":
-        z, col = _rbf(z.drop("zvec")), "rff"
-    else:
-        col = "zvec"
-    z = z.persist()
-    train = z.filter("split = 'train'")
-    svm = models.fit_linear_svm(train, col, "y", best_s["c"], train.count())
-    add("tuned_svm", f"kernel={best_s['kernel']}, c={best_s['c']}", _scored(models.svm_scores(svm, z, col)))
+    add("tuned_svm", f"kernel={best_s['kernel']}, c={best_s['c']}",
+        _svm(spark, tables_dir, svm.Svm(best_s["c"], best_s["kernel"])))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -209,6 +203,11 @@ def principal_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.principal_components(_eeg(spark, tables_dir), FEATURES, 10)
 
 
+def principal_component_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sensor sample's coordinates on the ten principal components of the unscaled features."""
+    return models.component_scores(_eeg(spark, tables_dir), "sample_id", FEATURES, 10)
+
+
 # ---------------------------------------------------------------- county regression
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,10 +240,11 @@ CV_SEED = 5
 def county_income_regression_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four-fold cross-validated least squares of county income on poverty and log10 population."""
     e = enrich_counties(read_table(spark, tables_dir, "county_poverty"), read_table(spark, tables_dir, "county_detail"))
-    rows = (e.filter(F.col("income_per_cap").isNotNull() & F.col("poverty").isNotNull()
-                     & F.col("total_pop").isNotNull())
-            .withColumn("log_pop", F.log10(F.col("total_pop").cast("double")))
-            .withColumn("fold", F.floor(seeded_uniform(CV_SEED, F.col("census_id")) * CV_FOLDS).cast("int"))).persist()
+    rows = e.filter(F.col("income_per_cap").isNotNull() & F.col("poverty").isNotNull()
+                    & F.col("total_pop").isNotNull())
+    fold = F.floor(seeded_uniform(CV_SEED, F.col("census_id")) * CV_FOLDS).cast("int")
+    rows = stored(rows.withColumn("log_pop", F.log10(F.col("total_pop").cast("double"))).withColumn("fold", fold),
+                  "counties")
     parts = []
     for k in range(CV_FOLDS):
         model = models.fit_least_squares(rows.filter(F.col("fold") != k), ["poverty", "log_pop"], "income_per_cap")

@@ -60,6 +60,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def state_path(spark: SparkSession, name: str) -> str:
+    """A folder under the shared root that later runs of a job find again, to resume from its state."""
+    root = checkpoint_root(spark).rstrip("/").rsplit("/", 1)[0]
+    return f"{root}/state/{name}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared scratch root and read back.
 

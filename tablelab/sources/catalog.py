@@ -1,8 +1,7 @@
 """Published tables and clustered storage.
 
-Tables are written with a layout that lets readers skip data: bucketing on the lookup
-key (so an equality filter reads one bucket) and sorting within files on a range key
-(so Parquet row-group statistics prune range filters).
+Tables are written with a layout that lets readers skip data: each file holds a range of the
+lookup columns and is sorted by them, so Parquet statistics rule out most files and row groups.
 """
 
 from __future__ import annotations
@@ -15,28 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def publish_table(df: DataFrame, name: str, bucket_by: str | None = None, num_buckets: int = 8,
-                  sort_by: Sequence[str] = ()) -> str:
+def publish_table(df: DataFrame, name: str, cluster_by: Sequence[str], rows_per_file: int = 1_000_000) -> str:
     """Replace the table ``name`` with ``df``; returns the new storage folder.
 
-    Each publication is written to a fresh snapshot folder under the warehouse and the
-    catalog entry is repointed to it, so readers of the old version are never cut off
-    mid-read and nothing is deleted.  With ``bucket_by``, rows are first hash-partitioned
-    on that key with the hash bucketing uses, so each task writes exactly one bucket file.
+    Rows are written to a fresh snapshot folder under the warehouse, in files that each hold a
+    range of the ``cluster_by`` columns, as many as the rows need.  A later column splits a
+    frequent value of an earlier one over files.  Only when all files are written does the
+    catalog entry move to them, so a failed run leaves the old table as it was, and readers of
+    the old snapshot aren't cut off.
     """
     spark = df.sparkSession
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     location = f"{warehouse}/{name}/snapshot-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    writer_df = df.repartition(num_buckets, bucket_by) if bucket_by else df
-    if sort_by and not bucket_by:
-        writer_df = writer_df.sortWithinPartitions(*sort_by)
-    writer = writer_df.write.mode("errorifexists").format("parquet").option("path", location)
-    if bucket_by:
-        writer = writer.bucketBy(num_buckets, bucket_by)
-        if sort_by:
-            writer = writer.sortBy(*sort_by)
+    files = df.count() // rows_per_file + 1
+    (df.repartitionByRange(files, *cluster_by).sortWithinPartitions(*cluster_by)
+       .write.mode("errorifexists").parquet(location))
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+    spark.catalog.createTable(name, path=location, source="parquet")
     return location
 
 

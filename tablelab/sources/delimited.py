@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import (DataType, DecimalType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType)
 
+#: A mark that no text holds: unquoted empty fields take it and so become null.
+_NEVER = "\u0000"
 _KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -39,12 +42,16 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str | StructType, sep: str = ",",
-                   header: bool = False) -> DataFrame:
-    """Read delimited text with a declared schema; quoted fields may span lines."""
+                   header: bool = False, multi_line: bool = True) -> DataFrame:
+    """Read delimited text with a declared schema; empty fields are null, and quoted ones empty text.
+
+    Quoted fields may span lines, for which a task must read a file from its start.  Without
+    such fields set ``multi_line`` to false, and large files are split between tasks.
+    """
     return (spark.read.schema(schema)
             .option("sep", sep).option("header", str(header).lower())
-            .option("quote", '"').option("escape", '"').option("multiLine", "true")
-            .option("nullValue", "").option("emptyValue", "")
+            .option("quote", '"').option("escape", '"').option("multiLine", str(multi_line).lower())
+            .option("nullValue", _NEVER).option("emptyValue", "")
             .options(**_KEEP_BLANKS)
             .option("mode", "FAILFAST")
             .csv(path))
@@ -73,6 +80,13 @@ def read_sharded(spark: SparkSession, pattern: str, schema: str | StructType, se
             .option("quote", "\u0000").option("mode", "PERMISSIVE").csv(pattern))
 
 
+def _feature_type(inferred: DataType) -> DataType:
+    """Whole numbers as bigint, other numbers as double, anything else as its text."""
+    if isinstance(inferred, (IntegerType, LongType)):
+        return LongType()
+    return DoubleType() if isinstance(inferred, (DoubleType, DecimalType)) else StringType()
+
+
 def read_feature_table(spark: SparkSession, path: str, label: str | None = None,
                        header: bool = False, sep: str = ",") -> DataFrame:
     """Read a training file, inferring each column's type from its values.
@@ -82,18 +96,16 @@ def read_feature_table(spark: SparkSession, path: str, label: str | None = None,
     with one, ``label`` names the label column (default: the last).  The label is int.
     Inference reads the data once more, so declare a schema for very large inputs.
     """
-    df = (spark.read.option("header", str(header).lower()).option("inferSchema", "true")
-          .option("sep", sep).option("quote", '"').option("escape", '"').csv(path))
+    reader = spark.read.option("header", str(header).lower()).option("sep", sep).option("quote", '"').option("escape", '"')
+    inferred = reader.option("inferSchema", "true").csv(path).schema
+    kinds = StructType([StructField(f.name, _feature_type(f.dataType)) for f in inferred])
+    df = reader.schema(kinds).csv(path)
     names = list(df.columns)
     label_name = label or names[-1]
     features = [c for c in names if c != label_name]
     cols = []
     for i, name in enumerate(features):
-        dtype = df.schema[name].dataType
-        c = F.col(f"`{name}`")
-        if isinstance(dtype, (IntegerType, LongType)):
-            c = c.cast("bigint")
-        cols.append(c.alias(name if header else f"f{i}"))
+        cols.append(F.col(f"`{name}`").alias(name if header else f"f{i}"))
     cols.append(F.col(f"`{label_name}`").cast("int").alias("label"))
     return df.select(*cols)
 

@@ -127,7 +127,7 @@ def run_result_pages_ingest(spark: SparkSession, source: str, checkpoint: str, r
                             files_per_batch: int = 1) -> None:
     """Append flattened result pages, each request once even when delivered again.
 
-    A ledger of ingested request ids (with 'ok' or 'failed' for pages with no results)
+    A ledger of ingested request ids ('failed' for pages with null results, else 'ok')
     is written with every batch; requests already in the ledger from earlier batches
     are skipped, and duplicates inside a batch collapse to one.
     """
@@ -141,7 +141,7 @@ def run_result_pages_ingest(spark: SparkSession, source: str, checkpoint: str, r
             fresh = fresh.join(seen.select("request_id"), "request_id", "left_anti")
         fresh = fresh.persist()
         tables.write_batch(flatten_results(fresh), results, batch_id)
-        status = F.when(F.coalesce(F.size("results"), F.lit(0)) > 0, "ok").otherwise("failed")
+        status = F.when(F.col("results").isNull(), "failed").otherwise("ok")
         tables.write_batch(fresh.select("request_id", status.alias("status")), ledger, batch_id)
         fresh.unpersist()
 
@@ -151,3 +151,8 @@ def run_result_pages_ingest(spark: SparkSession, source: str, checkpoint: str, r
 def read_ingested_results(spark: SparkSession, results: str) -> DataFrame:
     rows = tables.read_changes(spark, results)
     return rows.drop(tables.BATCH)
+
+
+def count_requests(spark: SparkSession, ledger: str) -> DataFrame:
+    """Ingested requests by ``status``: 'ok' and 'failed'."""
+    return tables.read_changes(spark, ledger).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
