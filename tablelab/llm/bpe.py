@@ -94,7 +94,8 @@ def _cut_after(text: str, at: int) -> int:
 
 
 @lru_cache(maxsize=2)
-def _codec(ranks: bytes) -> ByteBpe:
+def codec_of(ranks: bytes) -> ByteBpe:
+    """The codec of a rank file's contents, built once per process."""
     return ByteBpe(ranks)
 
 
@@ -108,7 +109,7 @@ def encoded(text: Column, ranks: bytes) -> Column:
     """Packed token ids of a text column; null counts as empty, and empty texts have no tokens."""
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        codec = _codec(ranks)
+        codec = codec_of(ranks)
         return pd.Series([codec.encode(t or "").tobytes() for t in texts], dtype=object)
 
     return encode(text)
@@ -118,7 +119,7 @@ def decoded(ids: Column, ranks: bytes) -> Column:
     """The bytes behind a column of packed token ids; null counts as no tokens."""
     @F.pandas_udf("binary")
     def decode(packed: pd.Series) -> pd.Series:
-        codec = _codec(ranks)
+        codec = codec_of(ranks)
         return pd.Series([codec.decode(np.frombuffer(p or b"", dtype="<u4")) for p in packed], dtype=object)
 
     return decode(ids)

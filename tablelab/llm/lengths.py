@@ -12,12 +12,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelab.llm.bpe import encoded
+from tablelab.llm.bpe import codec_of
 
 
 def token_count(text: Column, ranks: bytes) -> Column:
     """Number of byte-level BPE tokens of a text column; 0 for null and empty texts."""
-    return (F.octet_length(encoded(text, ranks)) / 4).cast("bigint")
+    @F.pandas_udf("bigint")
+    def count(texts: pd.Series) -> pd.Series:
+        codec = codec_of(ranks)
+        return pd.Series([len(codec.encode(t or "")) for t in texts], dtype="int64")
+
+    return count(text)
 
 
 def length_profile(counts: DataFrame, n_tokens: str = "n_tokens") -> DataFrame:

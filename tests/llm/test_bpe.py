@@ -16,7 +16,7 @@ def codec():
        st.integers(1, 9))
 @settings(max_examples=400, deadline=None)
 def test_joined_halves_equal_one_pass(text, leaf):
-    codec = bpe._codec(bpe.read_ranks())
+    codec = bpe.codec_of(bpe.read_ranks())
     ids = codec.encode(text, leaf)
     assert ids.tolist() == codec._plain.encode_ordinary(text)
     assert codec.decode(ids, leaf) == text.encode()
