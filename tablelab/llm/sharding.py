@@ -52,5 +52,5 @@ def assign_shards(docs: DataFrame, shards: Sequence[str], key: str = "doc_id", s
     names = F.array(*[F.lit(s) for s in shards])
     table = spark.range(1).select(F.posexplode(held).alias("slot", "at")) \
                  .select("slot", F.get(names, F.col("at").cast("int")).alias("shard"))
-    slot = F.pmod(F.xxhash64(F.coalesce(F.col(key).cast("string"), F.lit(""))), F.lit(slots)).cast("int")
+    slot = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(slots)).cast("int")
     return docs.select(key, slot.alias("slot")).join(F.broadcast(table), "slot").select(key, "slot", "shard")
