@@ -21,6 +21,11 @@ def sqrt_ratio(x: Column, top: Column) -> Column:
     return F.when((x >= 0) & (top > 0), F.sqrt(x) / F.sqrt(top))
 
 
+def scaled_magnitude(x: Column, y: Column, low: Column, high: Column, out=(0.0, 1.0)) -> Column:
+    """Length of the vector of ``x`` and ``y`` after both are mapped from [low, high] onto ``out``."""
+    return F.hypot(linear(x, low, high, out), linear(y, low, high, out))
+
+
 def log_widened(x: Column, lo_exp: Column, hi_exp: Column, floor: float = 0.1) -> Column:
     """Clamped log10 scale over the domain [10^lo_exp, 10^hi_exp] onto [0, 1].
 

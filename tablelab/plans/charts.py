@@ -3,7 +3,7 @@ and product cleaning."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions import scales
@@ -71,6 +71,24 @@ def population_growth_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.select("country_code", "country", "period", "total", "rate", label.alias("label"), "final_total")
 
 
+def growth_line_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly growth rates with each country's smallest and largest one, and the position between them."""
+    series_of = Window.partitionBy("country_code")
+    rates = _measures(spark, tables_dir).select("country_code", "country", "period", "rate",
+                                                F.min("rate").over(series_of).alias("min_rate"),
+                                                F.max("rate").over(series_of).alias("max_rate"))
+    return rates.withColumn("position", scales.linear(F.col("rate"), F.col("min_rate"), F.col("max_rate")))
+
+
+GROWTH_LINE_CHART_SQL = f"""
+WITH r AS (SELECT country_code, period, rate, MIN(rate) OVER c AS min_rate, MAX(rate) OVER c AS max_rate
+           FROM ({GROWTH_RATES_SQL}) WINDOW c AS (PARTITION BY country_code))
+SELECT country_code, country, period, rate, min_rate, max_rate,
+  CASE WHEN max_rate <> min_rate THEN (rate - min_rate) / (max_rate - min_rate) END AS position
+FROM r JOIN country_growth USING (country_code)
+"""
+
+
 # ---------------------------------------------------------------- county choropleth
 
 def enrich_counties(poverty: DataFrame, detail: DataFrame) -> DataFrame:

@@ -231,6 +231,22 @@ SELECT film_id, popularity,
 """
 
 
+def film_point_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points of films by score and popularity: place on a 600 x 400 chart, radius, mean split, lowest point's label."""
+    points = (_films(spark, tables_dir).filter("score IS NOT NULL AND popularity IS NOT NULL")
+              .select("film_id", F.col("score").cast("double").alias("x"), F.col("popularity").alias("y")))
+    stats = points.agg(F.avg("x").alias("_mean"), F.max("x").alias("_x"), F.max("y").alias("_y"),
+                       F.min(F.struct("y", "film_id"))["film_id"].alias("_lowest"))
+    x, y, least = F.col("x"), F.col("y"), F.lit(10.0)
+    lowest = F.concat(F.lit("Y Min: "), F.round(y, 3).cast("decimal(30,3)").cast("string"))
+    return scales.with_global(points, stats).select(
+        "film_id", scales.linear(x, least, F.col("_x"), (30.0, 570.0)).alias("x_pos"),
+        scales.linear(y, least, F.col("_y"), (370.0, 30.0)).alias("y_pos"),
+        scales.scaled_magnitude(x, y, least, F.lit(250.0), (1.0, 5.0)).alias("radius"),
+        (x > F.col("_mean")).cast("int").alias("above_mean"),
+        F.when(F.col("film_id") == F.col("_lowest"), lowest).alias("label"))
+
+
 def least_popular_film(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one film of minimum popularity (nulls last, then lowest id)."""
     order = [F.col("popularity").asc_nulls_last(), F.col("film_id").asc()]

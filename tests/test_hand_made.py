@@ -11,9 +11,10 @@ from tablelab.operators.graph.communities import modularity_communities
 from tablelab.operators.graph.components import connected_components
 from tablelab.operators.ml import models as ml
 from tablelab.operators.ml import svm
-from tablelab.plans import films, link_graph
+from tablelab.plans import charts, films, link_graph
 from tablelab.sources.catalog import publish_table
 from tablelab.sources.delimited import read_delimited, read_feature_table, write_delimited
+from tests.oracle import assert_same_bag, duck
 
 
 def save(df, folder, name):
@@ -120,6 +121,22 @@ def test_a_failed_publication_leaves_the_table(spark):
     assert spark.table("hand_made_ids").count() == 5
 
 
+def test_film_points(spark, tmp_path):
+    rows = [(1, 10, 70.0), (2, 60, 2.0005), (3, 110, 2.0005), (4, None, 1.0), (5, 90, None)]
+    save(spark.createDataFrame(rows, "film_id bigint, score bigint, popularity double"), tmp_path, "films")
+    got = {r.film_id: r for r in films.film_point_chart(spark, str(tmp_path)).collect()}
+    assert set(got) == {1, 2, 3}
+    assert (got[1].x_pos, got[1].y_pos, got[1].radius) == (30, pytest.approx(30), pytest.approx(5 ** 0.5))
+    assert (got[2].x_pos, got[2].above_mean, got[3].above_mean) == (pytest.approx(300), 0, 1)
+    assert (got[2].label, got[3].label, got[1].label) == ("Y Min: 2.001", None, None)
+
+
+def test_growth_lines(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        tables = f"{data_root}/{scale}"
+        assert_same_bag(charts.growth_line_chart(spark, tables), duck(charts.GROWTH_LINE_CHART_SQL, tables))
+
+
 def test_film_reports(spark, tmp_path):
     """Two members share three films; one credit is repeated, one name has two spellings, one score is missing."""
     scores = [(1, "A", 90), (2, "B", 60), (3, "C", 60), (4, "D", None), (5, "E", 10)]
