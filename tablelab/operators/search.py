@@ -7,10 +7,13 @@ all, and a cheap case-insensitive substring test discards most rows before token
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.text import tokens
+from tablelab.operators.relational import top_k
 
 
 def build_postings(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -55,3 +58,31 @@ def search_near(docs: DataFrame, id_col: str, text_col: str, a: str, b: str, gap
     """Distinct ids of documents where ``a`` and ``b`` occur within ``gap`` tokens."""
     return docs.filter(F.col(text_col).isNotNull() & near(F.col(text_col), a, b, gap)) \
         .select(id_col).distinct()
+
+
+def search_ranked(docs: DataFrame, id_col: str, title_col: str, text_col: str, terms: Sequence[str], k: int,
+                  saturation: float = 1.2, length_share: float = 0.75) -> DataFrame:
+    """The ``k`` documents most relevant to ``terms`` by BM25 (Robertson and Zaragoza, 2009).
+
+    A document needs at least one of the terms; null texts take no part.  Term counts come from
+    each row's own tokens, so only one row of corpus statistics and k rows per task are exchanged.
+    Scores are compared to nine decimals, ties go to the lower id.  Columns: rank, id, title, score.
+    """
+    toks = F.col("_tokens")
+    found = [f"_f{i}" for i in range(len(terms))]
+    counted = (docs.filter(F.col(text_col).isNotNull()).select(id_col, title_col, tokens(F.col(text_col)).alias("_tokens"))
+               .select(id_col, title_col, F.size(toks).alias("_length"),
+                       *[F.size(_positions(toks, term.lower())).alias(f) for f, term in zip(found, terms)]))
+    corpus = counted.agg(F.count(F.lit(1)).alias("_n"), F.avg("_length").alias("_mean"),
+                         *[F.count_if(F.col(f) > 0).alias(f"_d{f}") for f in found])
+    norm = 1 - length_share + length_share * F.try_divide(F.col("_length"), F.col("_mean"))
+
+    def part(f: str) -> Column:
+        d = F.col(f"_d{f}")
+        return (F.log(1 + (F.col("_n") - d + 0.5) / (d + 0.5)) * (saturation + 1) * F.col(f)
+                / (F.col(f) + saturation * norm))
+
+    hits = counted.filter(F.greatest(*found, F.lit(0)) > 0).crossJoin(F.broadcast(corpus))
+    scored = hits.select(id_col, title_col, sum((part(f) for f in found), F.lit(0.0)).alias("score"))
+    best = top_k(scored, [F.round("score", 9).desc(), F.col(id_col).asc()], k)
+    return best.select(F.col("rank").cast("int").alias("rank"), id_col, title_col, "score")

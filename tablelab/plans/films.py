@@ -305,6 +305,51 @@ SELECT film_id, {_sql_num('rating')} AS rating, {_sql_num('wins_noms')} AS wins_
 """
 
 
+def film_scatter_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points of five scatter charts, 800 x 500 each: film ratings against awards, budget and votes.
+
+    A chart has a point for every film that has both numbers.  Awards are drawn on a linear, a
+    square-root and a logarithmic axis; among the votes, a symbol grows with the film's awards.
+    """
+    measures = film_measures_cast(spark, tables_dir)
+    columns = ("rating", "wins_noms", "budget", "votes")
+    top = {c: F.col(f"_{c}") for c in columns}
+    f = scales.with_global(measures, measures.agg(*[F.max(c).alias(f"_{c}") for c in columns]))
+    share = {c: F.try_divide(F.col(c), top[c]) for c in columns}
+    wins = F.col("wins_noms")
+    powers = F.try_divide(F.log10(F.greatest(wins, F.lit(0.1))) + 1, F.ceil(F.log10(top["wins_noms"])) + 1)
+    heights = [("wins", "wins_noms", share["wins_noms"]), ("budget", "budget", share["budget"]),
+               ("votes", "votes", share["votes"]),
+               ("wins_sqrt", "wins_noms", F.when(share["wins_noms"] >= 0, F.sqrt(share["wins_noms"]))),
+               ("wins_log", "wins_noms", powers)]
+    points = F.array(*[
+        F.struct(F.lit(chart).alias("chart"), F.col(measure).alias("v"), (460 - 420 * h).alias("y_pos"),
+                 (10 + 290 * share["wins_noms"] if chart == "votes" else F.lit(20.0)).alias("size"))
+        for chart, measure, h in heights])
+    symbol = F.when(F.col("is_good_rating") == 0, "circle").when(F.col("is_good_rating") == 1, "cross")
+    return (f.filter("rating IS NOT NULL")
+            .select("film_id", (40 + 720 * share["rating"]).alias("x_pos"), symbol.alias("symbol"), F.inline(points))
+            .filter("v IS NOT NULL").select("chart", "film_id", "x_pos", "y_pos", "symbol", "size"))
+
+
+FILM_SCATTER_CHARTS_SQL = f"""
+WITH f AS ({FILM_MEASURES_CAST_SQL}),
+m AS (SELECT MAX(rating) AS r, MAX(wins_noms) AS w, MAX(budget) AS b, MAX(votes) AS v FROM f),
+p AS (
+  SELECT 'wins' AS chart, f.*, wins_noms / nullif(w, 0) AS h FROM f, m WHERE wins_noms IS NOT NULL
+  UNION ALL SELECT 'budget', f.*, budget / nullif(b, 0) FROM f, m WHERE budget IS NOT NULL
+  UNION ALL SELECT 'votes', f.*, votes / nullif(v, 0) FROM f, m WHERE votes IS NOT NULL
+  UNION ALL SELECT 'wins_sqrt', f.*, CASE WHEN wins_noms / nullif(w, 0) >= 0 THEN sqrt(wins_noms / w) END
+    FROM f, m WHERE wins_noms IS NOT NULL
+  UNION ALL SELECT 'wins_log', f.*, CASE WHEN w > 0 THEN
+    (log10(greatest(wins_noms, 0.1)) + 1) / nullif(ceil(log10(w)) + 1, 0) END FROM f, m WHERE wins_noms IS NOT NULL)
+SELECT chart, film_id, 40 + 720 * rating / nullif(r, 0) AS x_pos, 460 - 420 * h AS y_pos,
+       CASE is_good_rating WHEN 0 THEN 'circle' WHEN 1 THEN 'cross' END AS symbol,
+       CASE WHEN chart = 'votes' THEN 10 + 290 * wins_noms / nullif(w, 0) ELSE 20 END::DOUBLE AS size
+FROM p, m WHERE rating IS NOT NULL
+"""
+
+
 def scale_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wins and nominations rescaled linearly from [0, data maximum] onto [0, 1], unclamped."""
     x = _films(spark, tables_dir).select("film_id", parse_number("wins_noms").alias("x"))
@@ -381,6 +426,11 @@ def search_near(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.search_near(_films(spark, tables_dir), "film_id", "overview", "love", "story", 5)
 
 
+def search_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty films whose overviews are most relevant to 'love', 'story' and 'fight'."""
+    return search.search_ranked(_films(spark, tables_dir), "film_id", "title", "overview", ("love", "story", "fight"), 20)
+
+
 # DuckDB spells the token rule with its own regex syntax: runs of ASCII letters/digits or
 # of non-ASCII characters, after folding only ASCII capitals.
 _TOKENS_SQL = ("regexp_extract_all(translate(overview, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', "
@@ -402,3 +452,16 @@ WITH p AS ({BUILD_POSTINGS_SQL})
 SELECT DISTINCT a.film_id FROM p a JOIN p b ON a.film_id = b.film_id
 WHERE a.term = 'love' AND b.term = 'story' AND abs(a.pos - b.pos) BETWEEN 1 AND 6
 """
+
+SEARCH_RANKED_SQL = f"""
+WITH t AS (SELECT film_id, title, {_TOKENS_SQL} AS toks FROM films WHERE overview IS NOT NULL),
+c AS (SELECT COUNT(*) AS n, AVG(len(toks)) AS a FROM t),
+f AS (SELECT film_id, title, len(toks) AS l, term, len(list_filter(toks, lambda x: x = term)) AS f
+      FROM t, (VALUES ('love'), ('story'), ('fight')) q(term)),
+d AS (SELECT term, COUNT(*) AS d FROM f WHERE f > 0 GROUP BY term),
+s AS (SELECT film_id, title,
+        SUM(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * l / a))) AS score
+      FROM f JOIN d USING (term), c WHERE f > 0 GROUP BY film_id, title)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY round(score, 9) DESC, film_id) AS INTEGER) AS rank, film_id, title, score
+FROM s ORDER BY rank LIMIT 20
+"""

@@ -30,7 +30,7 @@ def publish_table(df: DataFrame, name: str, cluster_by: Sequence[str], rows_per_
     (df.repartitionByRange(files, *cluster_by).sortWithinPartitions(*cluster_by)
        .write.mode("errorifexists").parquet(location))
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
+    spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
     return location
 
 

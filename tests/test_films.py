@@ -8,7 +8,7 @@ NAMES = ["film_score_summary", "score_share_above", "top_films_by_score", "most_
          "incident_pairs", "frequent_member_credits", "credit_scores", "cooccurring_pairs",
          "flag_above_mean", "least_popular_film", "discover_films", "film_measures_cast",
          "scale_linear", "scale_sqrt", "scale_log", "delimited_roundtrip", "build_postings",
-         "count_matching", "search_near"]
+         "count_matching", "search_near", "search_ranked", "film_scatter_charts"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -19,7 +19,8 @@ def test_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["top_rated_members", "strong_collaborations", "search_near",
-                                  "film_measures_cast", "delimited_roundtrip"])
+                                  "film_measures_cast", "delimited_roundtrip", "search_ranked",
+                                  "film_scatter_charts"])
 def test_odd_tables(spark, data_root, name):
     import os
     odd = os.path.join(data_root, "..", "odd") if not os.path.exists(os.path.join(data_root, "odd")) \
