@@ -89,3 +89,25 @@ def with_global_index(df: DataFrame, order: Sequence[Column], index_col: str = "
     joined = sorted_df.join(F.broadcast(offsets), "_pid")
     idx = F.coalesce(F.col("_off"), F.lit(0)) + (F.col("_mid") - F.col("_first")) + F.lit(start)
     return joined.withColumn(index_col, idx.cast("bigint")).drop("_pid", "_mid", "_first", "_off")
+
+
+def with_running_totals(df: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Add for every value column ``v`` its sum up to this row (``v_upto``) and over the key (``v_all``).
+
+    Rows are spread by ranges of (key, order), so a key of any size is shared by many tasks.
+    Each range is summed on its own, and the totals of the ranges before it, a row per range and
+    key, are added.  Rows must differ in (key, order), or their order is arbitrary.
+    """
+    # The checkpoint fixes which rows a range holds, as its sums are taken in separate steps.
+    ranged = df.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    of_key = Window.partitionBy(*key)
+    earlier = of_key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range", *key).agg(*[F.sum(v).alias(f"_{v}") for v in values])
+    offsets = totals.select("_range", *key, *[F.coalesce(F.sum(f"_{v}").over(earlier), F.lit(0)).alias(f"_{v}_before")
+                                              for v in values],
+                            *[F.sum(f"_{v}").over(of_key).alias(f"{v}_all") for v in values])
+    within = Window.partitionBy("_range", *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.select("*", *[F.sum(v).over(within).alias(f"_{v}_within") for v in values])
+    return summed.join(offsets, ["_range", *key]).select(
+        *df.columns, *[(F.col(f"_{v}_before") + F.col(f"_{v}_within")).alias(f"{v}_upto") for v in values],
+        *[f"{v}_all" for v in values])

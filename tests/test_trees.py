@@ -3,7 +3,9 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablelab.operators.relational import with_running_totals
 from tablelab.plans import trees as plans
 from tests.oracle import assert_same_bag, duck
 
@@ -42,10 +44,27 @@ def test_best_split_brute_force(spark, sf0001):
     want = _brute_best(rows)
     got = plans.best_split(spark, sf0001).collect()
     assert len(got) == 1
-    assert got[0].feature == want[1]
+    assert (got[0].feature, got[0].value) == (want[1], str(want[2]))
     assert got[0].gain == pytest.approx(want[3], abs=1e-12)
 
 
+def test_running_totals_over_ranges(spark):
+    """One key holds most rows, which several ranges share."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(2000).select(F.when(F.col("id") < 1900, 0).otherwise(F.col("id") % 3).alias("k"), "id")
+        got = with_running_totals(rows, ["k"], ["id"], ["id"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    key = lambda i: 0 if i < 1900 else i % 3
+    sums = Counter()
+    upto = {}
+    for i in range(2000):
+        sums[key(i)] += i
+        upto[i] = sums[key(i)]
+    assert {r.id: (r.id_upto, r.id_all) for r in got} == {i: (upto[i], sums[key(i)]) for i in range(2000)}
+
+
 def test_worked_gain_example(spark):
     from tablelab.operators.ml import entropy
     df = spark.createDataFrame([(1, 0), (1, 0), (2, 1), (2, 1), (2, 1), (2, 0)], "x bigint, label int")
