@@ -43,7 +43,7 @@ def run_weighted_in_degree(spark: SparkSession, source: str, checkpoint: str, re
     """Keep inbound weight per target up to date; running sums live in the checkpoint."""
     edges = _stream(spark, source, EDGE_SCHEMA, files_per_batch)
     sums = edges.groupBy(F.col("dst").alias("vertex_id")).agg(F.sum("weight").alias("in_weight"))
-    _run(sums, checkpoint, "update", lambda df, bid: tables.write_batch(df, result, bid))
+    _run(sums, checkpoint, "update", lambda df, bid: tables.write_batch(df, result, bid, ["vertex_id"]))
 
 
 def read_weighted_in_degree(spark: SparkSession, result: str) -> DataFrame:
@@ -60,7 +60,7 @@ def run_degree_balance(spark: SparkSession, source: str, checkpoint: str, result
         F.struct(F.col("src").alias("vertex_id"), F.lit(1).cast("bigint").alias("d")),
         F.struct(F.col("dst").alias("vertex_id"), F.lit(-1).cast("bigint").alias("d")))))
     bal = ends.groupBy("vertex_id").agg(F.sum("d").alias("diff"))
-    _run(bal, checkpoint, "update", lambda df, bid: tables.write_batch(df, result, bid))
+    _run(bal, checkpoint, "update", lambda df, bid: tables.write_batch(df, result, bid, ["vertex_id"]))
 
 
 def read_degree_balance_histogram(spark: SparkSession, result: str) -> DataFrame:
@@ -77,7 +77,7 @@ def run_ngram_sums(spark: SparkSession, source: str, checkpoint: str, result: st
     rows = _stream(spark, source, NGRAM_SCHEMA, files_per_batch)
     kept = rows.filter((F.col("occurrences") >= min_occurrences) & (F.col("books") >= min_books))
     sums = kept.groupBy("trigram").agg(F.sum("occurrences").alias("occurrences"), F.sum("books").alias("books"))
-    _run(sums, checkpoint, "update", lambda df, bid: tables.write_batch(df, result, bid))
+    _run(sums, checkpoint, "update", lambda df, bid: tables.write_batch(df, result, bid, ["trigram"]))
 
 
 def read_ngram_ranking(spark: SparkSession, result: str, k: int = 20) -> DataFrame:
@@ -95,12 +95,12 @@ def _upsert(result: str, key: list[str], order: tuple[str, ...]):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         incoming = latest_per_key(batch, key, [F.col(c) for c in order])
-        earlier = tables.before(tables.read_changes(spark, result), batch_id)
+        earlier = tables.read_changes(spark, result, before=batch_id)
         merged = incoming
         if earlier is not None:
             stored = tables.latest(earlier.join(incoming.select(*key), key, "left_semi"), key)
             merged = latest_per_key(incoming.unionByName(stored), key, [F.col(c) for c in order])
-        tables.write_batch(merged, result, batch_id)
+        tables.write_batch(merged, result, batch_id, key)
     return handle
 
 
@@ -136,13 +136,13 @@ def run_result_pages_ingest(spark: SparkSession, source: str, checkpoint: str, r
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         fresh = batch.dropDuplicates(["request_id"])
-        seen = tables.before(tables.read_changes(spark_, ledger), batch_id)
+        seen = tables.read_changes(spark_, ledger, before=batch_id)
         if seen is not None:
             fresh = fresh.join(seen.select("request_id"), "request_id", "left_anti")
         fresh = fresh.persist()
-        tables.write_batch(flatten_results(fresh), results, batch_id)
+        tables.write_batch(flatten_results(fresh), results, batch_id, ["request_id", "pos"])
         status = F.when(F.col("results").isNull(), "failed").otherwise("ok")
-        tables.write_batch(fresh.select("request_id", status.alias("status")), ledger, batch_id)
+        tables.write_batch(fresh.select("request_id", status.alias("status")), ledger, batch_id, ["request_id"])
         fresh.unpersist()
 
     _run(pages, checkpoint, "append", handle)
