@@ -19,7 +19,7 @@ _SPARK_TYPES = {"i4": "bigint", "i8": "bigint", "f4": "float", "f8": "double"}
 _ARROW_TYPES = {"i4": pa.int64(), "i8": pa.int64(), "f4": pa.float32(), "f8": pa.float64()}
 
 
-def _filesystem_path(uri: str):
+def filesystem_path(uri: str):
     """The pyarrow file system and path behind a file URI as Spark lists it."""
     from urllib.parse import unquote, urlparse
 
@@ -58,7 +58,7 @@ def read_packed_records(spark: SparkSession, path: str, fields: Sequence[str], b
         for batch in batches:
             cols = batch.to_pydict()
             for uri, offset, nbytes in zip(cols["path"], cols["offset"], cols["size"]):
-                filesystem, p = _filesystem_path(uri)
+                filesystem, p = filesystem_path(uri)
                 with filesystem.open_input_file(p) as fh:
                     raw = fh.read_at(nbytes, offset)
                 recs = np.frombuffer(raw, dtype=dtype)
