@@ -3,7 +3,6 @@ reports: splits, scaling, classifiers, tuning, components and regression errors.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ FOREST_TREES, FOREST_DEPTH = 30, 20
 SVM_C = 1.0
 RBF_C, RBF_GAMMA = 10.0, 1.0 / 14
 FOLDS = 10
-FOREST_GRID = [{"num_trees": t, "max_depth": d} for t in (10, 30, 50, 100) for d in (9, 11, 15, 20)]
+GRID_TREES, GRID_DEPTHS = (10, 30, 50, 100), (9, 11, 15, 20)
 SVM_GRID = [{"c": c, "kernel": k} for c in (0.01, 0.1, 1.0, 10.0) for k in ("rbf", "linear")]
 
 
@@ -122,17 +121,8 @@ def _pick_best(results, order_keys):
 
 def _forest_grid(spark, tables_dir):
     rows = _split(spark, tables_dir).filter("split = 'train'")
-    folded = models.assemble(stratified_folds(rows, "sample_id", "y", FOLDS, SPLIT_SEED), FEATURES).persist()
-
-    def fit(train, s):
-        return RandomForestClassifier(labelCol="y", numTrees=s["num_trees"], maxDepth=s["max_depth"],
-                                      featureSubsetStrategy="sqrt", seed=7, maxBins=64).fit(train)
-
-    def predict(model, df):
-        return model.transform(df)
-
-    results = models.grid_search(folded, "y", FOREST_GRID, fit, predict, FOLDS, parallelism=4)
-    folded.unpersist()
+    folded = stored(stratified_folds(rows, "sample_id", "y", FOLDS, SPLIT_SEED), "folds")
+    results = models.forest_grid_search(folded, FEATURES, "y", GRID_TREES, GRID_DEPTHS, FOLDS)
     return _pick_best(results, [lambda r: r["num_trees"], lambda r: r["max_depth"]])
 
 

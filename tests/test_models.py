@@ -81,6 +81,21 @@ def test_county_cv_laws(spark, sf001):
         assert r.r2 == pytest.approx(1 - r.rse) and r.rmse >= r.mae
 
 
+def test_smaller_forests_within_a_larger_one(spark, sf0001):
+    """The whole forest predicts as the fitted model does, and its first tree as that tree."""
+    from tablelab.operators.ml import models as m
+    rows = _eeg(spark, sf0001)
+    x = rows[list(models.FEATURES)]
+    df = spark.createDataFrame(rows)
+    model = m.fit_forest(df, models.FEATURES, "y", 5, 6)
+    got = m.forest_predictions(m._forest_nodes(model), x.to_numpy(), (1, 5), (3, 6))
+    assert got.shape == (len(rows), 4)
+    want = m.classify(model, df, models.FEATURES).toPandas().set_index("sample_id").prediction
+    assert (got[:, 3] == want.loc[rows.sample_id].to_numpy()).all()
+    first = model.trees[0].transform(m.assemble(df, models.FEATURES)).toPandas().set_index("sample_id").prediction
+    assert (got[:, 1] == first.loc[rows.sample_id].to_numpy()).all()
+
+
 def test_grid_searches(spark, sf0001):
     f = models.forest_grid_search(spark, sf0001).collect()
     assert len(f) == 16 and sum(r.best for r in f) == 1

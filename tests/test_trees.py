@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tablelab.operators.ml import trees as fitted
 from tablelab.operators.relational import with_running_totals
 from tablelab.plans import trees as plans
 from tests.oracle import assert_same_bag, duck
@@ -103,9 +104,34 @@ def test_predict_tree_fits_training_rows(spark, sf0001):
 
 
 def test_unpruned_tree_is_pure_where_possible(spark, sf0001):
-    nodes = plans.fit_tree(spark, sf0001)
-    leaves = nodes.filter("is_leaf").collect()
-    assert sum(n.n for n in leaves) == spark.read.parquet(os.path.join(sf0001, "mixed_samples.parquet")).count()
+    nodes = plans.fit_tree(spark, sf0001).checkpoint()
+    rows = spark.read.parquet(os.path.join(sf0001, "mixed_samples.parquet"))
+    assert nodes.filter("is_leaf").agg(F.sum("n")).first()[0] == rows.count()
+    # Only rows with the same features and different labels can be predicted wrongly.
+    got = {r.row_id: r.prediction for r in fitted.predict_trees(nodes, rows, plans.FEATURES, "row_id").collect()}
+    alike = {}
+    for r in rows.collect():
+        alike.setdefault(tuple(r[f] for f in plans.FEATURES), []).append(r)
+    for same in alike.values():
+        counts = Counter(r.label for r in same)
+        assert {got[r.row_id] for r in same} == {max(counts, key=lambda c: (counts[c], -c))}
+
+
+def test_nodes_finished_in_a_task_match_passes_over_levels(spark):
+    """Missing numbers and texts go right; ties and repeated rows are among these made-up rows."""
+    rows = [(i, (i * 7) % 5 if i % 11 else None, "abc"[i % 3] if i % 7 else None, (i * i) % 4 % 3) for i in range(60)]
+    df = spark.createDataFrame(rows + rows[:9], "id bigint, a bigint, b string, label int")
+    trees = [fitted.fit_trees(df, ["a", "b"], "label", max_depth=3, finish_rows=n).collect() for n in (0, 25, 1000)]
+    # Gains count to 12 places; the rest must be equal.
+    by_levels, mixed, in_task = [sorted((r.node, r.n, r.prediction, r.feature, r.num_val, r.str_val,
+                                         None if r.gain is None else round(r.gain, 11)) for r in t) for t in trees]
+    assert len(by_levels) > 5 and by_levels == in_task and mixed == in_task
+
+
+def test_no_rows_give_no_nodes(spark):
+    df = spark.createDataFrame([], "id bigint, a bigint, label int")
+    nodes = fitted.fit_trees(df, ["a"], "label")
+    assert nodes.count() == 0 and fitted.predict_trees(nodes, df, ["a"], "id").count() == 0
 
 
 def test_bootstrap_laws(spark, sf0001):
