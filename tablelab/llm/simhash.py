@@ -94,13 +94,14 @@ def _spanning_links(max_bits: int):
     return links
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int = 3, block_rows: int = 2048) -> DataFrame:
+def fingerprint_links(distinct: DataFrame, max_bits: int = 3, block_rows: int = 2048, pair_rows: int = 32) -> DataFrame:
     """Links ``(source, target)`` that connect all fingerprints (column ``code``) within ``max_bits``.
 
     The guaranteed number of shared positional bytes is ``8 - max_bits``, so ``max_bits`` may
-    be at most 3.  Lists up to ``block_rows`` are compared pair by pair in a join; longer ones,
-    as large groups of near copies make them, are cut into blocks and each pair of blocks
-    returns a spanning set of links.  Either way no link is lost between components.
+    be at most 3.  Lists up to ``pair_rows`` are compared pair by pair in a join; longer ones,
+    as groups of near copies make them, are cut into blocks of about ``block_rows``, and each pair
+    of blocks returns a spanning set of links, fewer than it has rows.  Either way no link is
+    lost between components.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must be between 0 and 3")
@@ -108,7 +109,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 3, block_rows: int =
     lists = postings.groupBy("list").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = stored(postings.join(lists, "list"), "postings")
 
-    short = shared.filter(F.col("n") <= block_rows)
+    short = shared.filter(F.col("n") <= pair_rows)
     differing = F.col("a.code").bitwiseXOR(F.col("b.code"))
     matches = sum((_byte(differing, p) == 0).cast("int") for p in range(8))
     pairs = (short.alias("a").join(short.alias("b"), (F.col("a.list") == F.col("b.list"))
@@ -118,7 +119,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 3, block_rows: int =
 
     blocks = F.ceil(F.col("n") / block_rows).cast("int")
     own = F.pmod(F.xxhash64("code"), blocks).cast("int")
-    long = (shared.filter(F.col("n") > block_rows)
+    long = (shared.filter(F.col("n") > pair_rows)
             .select("list", "code", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
             .select("list", "code", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
             .groupBy("list", "low", "high").applyInPandas(_spanning_links(max_bits), "source bigint, target bigint"))

@@ -66,7 +66,7 @@ def test_long_posting_lists_lose_no_link(spark, block_rows):
     codes = {int(c) ^ sum(1 << int(b) for b in rng.integers(0, 63, rng.integers(0, 5))) for c in centres for _ in range(30)}
     distinct = spark.createDataFrame([(c,) for c in codes], "code bigint")
     want = simhash._grouped(distinct, 3).collect()
-    parts = simhash.connected_components(simhash.fingerprint_links(distinct, 3, block_rows))
+    parts = simhash.connected_components(simhash.fingerprint_links(distinct, 3, block_rows, pair_rows=2))
     got = distinct.join(parts, F.col("code") == F.col("vertex"), "left").select("code", F.coalesce("component", "code"))
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want}
 
