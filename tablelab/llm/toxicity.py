@@ -4,6 +4,9 @@ Only whole documents carry labels.  Each sentence gets a probability from a logi
 over its words, and a document's score is their noisy-or: the chance that at least one
 sentence is toxic.  Fitting that score to the document labels teaches the sentence model
 which words matter, so the same model also tells where the offending sentences are.
+
+The chance that a text without any telling word is toxic counts once per document.  Sentences
+add only what their words raise it by, so a clean text stays clean at any length.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ def sentences(text: str | None) -> Iterator[tuple[int, int, set[str]]]:
 
 @dataclass
 class SentenceModel:
-    """Log-odds of a toxic sentence: ``bias`` plus the weights of its tokens' features.
+    """Log-odds of a toxic sentence: ``bias`` plus the weights of its tokens' features, none below zero.
 
     ``weights`` holds one table per entry of ``LENGTHS``, each with the features that matter.
     """
@@ -52,14 +55,15 @@ class SentenceModel:
 
         def score(text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
             spans = []
-            log_clean = 0.0
+            log_clean = -clean
             for start, end, tokens in sentences(text):
                 z = bias
                 for t in tokens:
                     z += whole(t, 0.0) + four(t[:4], 0.0) + five(t[:5], 0.0) + six(t[:6], 0.0)
-                log_clean -= clean if z == bias else _softplus(z)
+                if z > bias:
+                    log_clean -= _softplus(z) - clean
                 spans.append((start, end, z))
-            return -math.expm1(log_clean), spans
+            return -math.expm1(log_clean) if spans else 0.0, spans
 
         return score
 
@@ -102,17 +106,18 @@ def fit_sentences(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: f
     m, v, mb, vb = np.zeros(len(feature)), np.zeros(len(feature)), 0.0, 0.0
     for t in range(1, steps + 1):
         z = bias + np.bincount(row, weights[column], len(bag))
-        clean = np.exp(-np.bincount(bag, np.logaddexp(0, z), len(texts)))
+        base = np.logaddexp(0, bias)
+        clean = np.exp(-base - np.bincount(bag, np.logaddexp(0, z) - base, len(texts)))
         # The loss changes with z by p in a clean document and by -p (1 - P) / P in a toxic one.
-        pull = np.where(toxic == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0)
-        dz = pull[bag] / (1 + np.exp(-z)) / len(texts)
-        g, gb = np.bincount(column, dz[row], len(feature)), dz.sum()
+        pull = np.where(toxic == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0) / len(texts)
+        p, rest = 1 / (1 + np.exp(-z)), 1 / (1 + math.exp(-bias))
+        dz = pull[bag] * p
+        g, gb = np.bincount(column, dz[row], len(feature)), pull.sum() * rest + (pull[bag] * (p - rest)).sum()
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         mb, vb = 0.9 * mb + 0.1 * gb, 0.99 * vb + 0.01 * gb * gb
         step = rate * math.sqrt(1 - 0.99 ** t) / (1 - 0.9 ** t)
         scale = step / (np.sqrt(v) + 1e-8)
-        weights -= scale * m
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - scale * sparsity, 0)
+        weights = np.maximum(weights - scale * (m + sparsity), 0)
         bias -= step * mb / (math.sqrt(vb) + 1e-8)
     tables: list[dict[str, float]] = [{} for _ in LENGTHS]
     for (i, name), k in feature.items():

@@ -44,6 +44,14 @@ def test_toxic_sentences_are_found(spark, corpus):
     assert spans and all("vile" in s for s in spans)
 
 
+def test_long_clean_texts_are_not_toxic():
+    """Length alone is no evidence; one telling sentence still is, wherever it stands."""
+    rows, labels = made_up_corpus()
+    score = toxicity.fit_sentences([r[1] for r in rows], np.array([r[2] for r in labels])).scorer()
+    clean = "word1 word2 word3. " * 50_000
+    assert score(clean)[0] < 0.5 <= score(clean + "word1 vile1stuff")[0]
+
+
 def test_grades_are_ordered(spark, corpus):
     docs, labels = corpus
     grades = quality.graded(labels)
