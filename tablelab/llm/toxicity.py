@@ -76,10 +76,11 @@ def fit_sentences(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: f
                   sparsity: float = 1e-4, least_docs: int = 5, lift: float = 2.0) -> SentenceModel:
     """Fit sentence weights to document labels by gradient descent on the noisy-or likelihood.
 
-    A feature gets a weight if it occurs in at least ``least_docs`` documents and they are toxic
-    ``lift`` times as often as all; each step draws weights towards zero by ``sparsity``.  So
-    neither rare nor everyday words are learnt by heart.  With one
-    label alone there is nothing to tell apart, and every text gets that label.
+    A feature gets a weight if it occurs in at least ``least_docs`` documents and in ``lift`` times
+    as large a share of the toxic ones as of the clean ones, which holds at any share of toxic
+    labels; each step draws weights towards zero by ``sparsity``.  So neither rare nor everyday
+    words are learnt by heart.  With one label alone there is nothing to tell apart, and every text
+    gets that label.
     """
     if len(toxic) == 0 or toxic.min() == toxic.max():
         return SentenceModel([{} for _ in LENGTHS], 30.0 if len(toxic) and toxic.min() else -30.0)
@@ -91,7 +92,8 @@ def fit_sentences(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: f
         seen.update(found)
         if label:
             bad.update(found)
-    telling = sorted(f for f, n in bad.items() if seen[f] >= least_docs and n >= lift * toxic.mean() * seen[f])
+    odds = lift * toxic.sum() / (len(toxic) - toxic.sum())
+    telling = sorted(f for f, n in bad.items() if seen[f] >= least_docs and n >= odds * (seen[f] - n))
     feature = {f: i for i, f in enumerate(telling)}
     column, row, bag = array("i"), array("i"), array("i")
     for d, text in enumerate(texts):

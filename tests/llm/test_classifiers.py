@@ -9,12 +9,12 @@ from tablelab.llm import quality, queries, toxicity
 DOCS = "doc_id bigint, text string, score double, quality int, toxic string"
 
 
-def made_up_corpus(n=300, seed=0):
+def made_up_corpus(n=300, seed=0, toxic_share=0.3):
     """Invented sentences; 'vile' words make a document toxic, marks after words make it poor."""
     rng = np.random.default_rng(seed)
     rows, labels = [], []
     for i in range(n):
-        bad, poor = rng.random() < 0.3, rng.random() < 0.3
+        bad, poor = rng.random() < toxic_share, rng.random() < 0.3
         text = [" ".join(f"word{w}" for w in rng.integers(0, 60, 8)) for _ in range(rng.integers(1, 9))]
         if bad:
             text[rng.integers(len(text))] += f" vile{rng.integers(9)}stuff"
@@ -52,6 +52,13 @@ def test_long_clean_texts_are_not_toxic():
     assert score(clean)[0] < 0.5 <= score(clean + "word1 vile1stuff")[0]
 
 
+def test_mostly_toxic_labels_still_tell_documents_apart():
+    rows, labels = made_up_corpus(n=600, toxic_share=0.7)
+    texts, toxic = [r[1] for r in rows], np.array([r[2] for r in labels])
+    score = toxicity.fit_sentences(texts[:400], toxic[:400]).scorer()
+    assert np.mean([(score(t)[0] >= 0.5) == bad for t, bad in zip(texts[400:], toxic[400:])]) >= 0.95
+
+
 def test_grades_are_ordered(spark, corpus):
     docs, labels = corpus
     grades = quality.graded(labels)
