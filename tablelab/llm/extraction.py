@@ -2,7 +2,8 @@
 
 Pages of one host share a template, so the element that holds the article has the same path
 on most of them.  Every page first names its best container, by the amount of running text
-outside links and furniture, as a generalised path of tags and classes.  Votes are summed per
+outside links and furniture, as a generalised path of tags and classes; where title, lead or
+other running text stands around that container, the one that holds them all.  Votes are summed per
 host and path, and every page is then extracted from the container with its host's winning
 path.  A page without such an element, or without a host, falls back on its own best one.
 
@@ -16,6 +17,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -46,6 +48,9 @@ FURNITURE_NAMES = re.compile(
     r"|pagination|pager|toolbar|search|complementary|contentinfo|navigation)(?=$|[\s_-])", re.IGNORECASE)
 #: Elements that can hold an article.
 CONTAINERS = {"article", "main", "section", "div", "td", "body", "center"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Characters outside links from which a block is running text wherever it stands.
+RUNNING = 80
 #: Elements that an opening one of the same kind closes.
 _SIBLINGS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
              "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
@@ -57,7 +62,11 @@ _SALTS = 64
 
 @dataclass
 class Element:
-    """An open element: its path, whether it is furniture, and the text of its blocks so far."""
+    """An open element: its path, whether it is furniture, and the text of its blocks so far.
+
+    ``loose`` is text outside links that no inner block holds, ``running`` that of long blocks,
+    ``lead`` that of short paragraphs and headings outside inner containers, ``title`` that of h1.
+    """
 
     tag: str
     path: str
@@ -66,14 +75,33 @@ class Element:
     text: int = 0
     links: int = 0
     linked: bool = False
+    loose: int = 0
+    running: int = 0
+    lead: int = 0
+    title: int = 0
+
+
+class Span(NamedTuple):
+    """A closed container: its pieces of text, its score, and what it adds to the container around it."""
+
+    path: str
+    parent: str
+    start: int
+    end: int
+    score: float
+    text: int
+    running: int
+    given: int
+    lead: int
+    title: int
 
 
 @dataclass
 class Page:
-    """Text pieces of a page in order, and the span of pieces and score of each container."""
+    """Text pieces of a page in order, and its containers."""
 
     pieces: list[str] = field(default_factory=list)
-    spans: list[tuple[str, int, int, float]] = field(default_factory=list)
+    spans: list[Span] = field(default_factory=list)
 
     def text(self, spans: list[tuple[int, int]]) -> str:
         return " ".join(" ".join("".join(self.pieces[a:b]).split()) for a, b in spans).strip()
@@ -97,10 +125,27 @@ def read_page(html: str) -> Page:
     def close(upto: int) -> None:
         while len(stack) > upto:
             e = stack.pop()
-            stack[-1].text += e.text
-            stack[-1].links += e.links
+            top = stack[-1]
+            top.text += e.text
+            top.links += e.links
+            if e.tag in INLINE:
+                top.loose += e.loose
+            elif e.tag == "h1":
+                e.title += e.loose
+            elif e.loose >= RUNNING:
+                e.running += e.loose
+            elif e.tag == "p" or e.tag in HEADINGS:
+                e.lead += e.loose
+            given = e.running
+            if e.tag not in CONTAINERS:
+                top.lead += e.lead
+            elif 4 * e.links >= e.text:  # teasers and lists of links
+                given = 0
+            top.running += given
+            top.title += e.title
             if e.tag in CONTAINERS and not e.furniture and e.text > e.links:
-                page.spans.append((e.path, e.start, len(page.pieces), e.text - 2.0 * e.links))
+                page.spans.append(Span(e.path, top.path, e.start, len(page.pieces), e.text - 2.0 * e.links,
+                                       e.text, e.running, given, e.lead, e.title))
 
     def say(text: str) -> None:
         top = stack[-1]
@@ -109,7 +154,10 @@ def read_page(html: str) -> Page:
             page.pieces.append(text)
             n = len(text.strip())
             top.text += n
-            top.links += n if top.linked else 0
+            if top.linked:
+                top.links += n
+            else:
+                top.loose += n
 
     while at < size:
         found = _TAG.search(html, at)
@@ -154,17 +202,40 @@ def read_page(html: str) -> Page:
 
 
 def best_container(page: Page) -> tuple[str, float] | None:
-    """Path and score of the innermost container with nearly as much running text as any other."""
+    """Path and score of the innermost container with nearly as much running text as any other, widened."""
     scores: dict[str, float] = defaultdict(float)
-    for path, _, _, score in page.spans:
-        scores[path] += score
+    for span in page.spans:
+        scores[span.path] += span.score
     if not scores:
         return None
     most = max(scores.values())
     path = max((p for p, s in scores.items() if s >= 0.8 * most and s > 0), key=lambda p: (_rank(p), p.count("/"), p), default=None)
+    if path and not _rank(path):
+        path = _widened(page, path)
     return (path, scores[path]) if path else None
 
 
+def _widened(page: Page, path: str) -> str:
+    """The outermost container around ``path`` that adds mostly title, lead and other running text.
+
+    An h1 outside counts only if there is none inside, as it otherwise names the site.
+    """
+    parents = {s.path: s.parent for s in page.spans}
+    sums = {p: [0] * 5 for p in parents}
+    for s in page.spans:
+        sums[s.path] = [a + b for a, b in zip(sums[s.path], s[5:])]
+    inner, best = path, path
+    while (outer := parents[inner]) in sums and not _rank(inner):
+        text, _, given, _, title = sums[inner]
+        all_text, running, _, lead, titles = sums[outer]
+        if added := all_text - text:
+            if 2 * (running - given + lead + (0 if title else titles)) < added:
+                break
+            best = outer
+        inner = outer
+    return best
+
+
 def _rank(path: str) -> int:
     """Semantic article elements win over plain ones."""
     last = path.rsplit("/", 1)[-1].split(".")[0]
@@ -178,10 +249,10 @@ def main_text(html: str | None, path: str | None = None) -> str:
     any container with text gives the text outside furniture.
     """
     page = read_page(html or "")
-    spans = sorted((a, b) for p, a, b, _ in page.spans if p == path)
+    spans = sorted((s.start, s.end) for s in page.spans if s.path == path)
     if not spans:
         own = best_container(page)
-        spans = sorted((a, b) for p, a, b, _ in page.spans if own and p == own[0]) or [(0, len(page.pieces))]
+        spans = sorted((s.start, s.end) for s in page.spans if own and s.path == own[0]) or [(0, len(page.pieces))]
     outer, end = [], -1
     for a, b in spans:
         if b > end:

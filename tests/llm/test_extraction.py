@@ -40,3 +40,14 @@ def test_host_outvotes_a_misleading_page(spark):
     assert got[9] == "short story"
     joined = extraction.extract_pages(pages, broadcast_bytes=0)
     assert {r.page_id: r.text for r in joined.collect()} == got
+
+
+def test_title_and_lead_around_the_inner_container():
+    story = "<p>" + "A sentence of the story. " * 40
+    post = "<div class=post><h1>Title</h1>{}<div class=content>" + story + "</div></div>"
+    page = "<body><div class=latest><a href=/>Other story</a></div>" + post + "<div class=end>Made by us</div>"
+    for lead in ("<p>Short lead.</p>", "<div class=lead><p>" + "A long lead. " * 12 + "</p></div>"):
+        text = extraction.main_text(page.format(lead))
+        assert text.startswith("Title " + lead.split("<p>")[1][:11]) and text.endswith("story.")
+    teasers = "<div class=teasers>" + "<p><a href=/>Another story to read</a> and what it is about</p>" * 3 + "</div>"
+    assert extraction.main_text(f"<body><div class=content>{story}</div>{teasers}").endswith("story.")
