@@ -27,7 +27,7 @@ from tablelab.session import stored
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*(?:>|\Z)"
                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _VARIABLE = re.compile(r"\d+")
 #: Elements whose content isn't markup.
@@ -42,13 +42,19 @@ FURNITURE = set("nav header footer aside form button select input dialog menu ob
                 "head".split()) | RAW
 #: Words in class, id or role that mark such parts in plain elements.
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|masthead"
-    r"|side-?bar|aside|widget|comments?|commentlist|replies|disqus|respond|cookies?|consent|notice|notification|alert"
-    r"|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|share|sharing|social|related|recommended"
-    r"|pagination|pager|toolbar|search|complementary|contentinfo|navigation)(?=$|[\s_-])", re.IGNORECASE)
+    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|breadcrumbs?|header|footer|masthead"
+    r"|side-?bar|widget|comments?|commentlist|replies|disqus|cookies?|consent|popup|modal|overlay|newsletter|subscribe"
+    r"|signup|login|pagination|pager|toolbar|complementary|contentinfo)(?=$|[\s_-])", re.IGNORECASE)
+#: Words that do so as a whole name; within a longer one, as in related-work, they may also name a topic.
+_TOPICS = (r"(?:nav|navbar|navigation|menu|aside|respond|notice|notification|alert|subscription|share|sharing|social"
+           r"|related|recommended|search)")
+FURNITURE_TOPICS = re.compile(rf"(?:^|\s){_TOPICS}(?=$|\s)", re.IGNORECASE)
+TOPICS = re.compile(rf"(?:^|[\s_-])(?:{_TOPICS}|nav\w*)(?=$|[\s_-])", re.IGNORECASE)
 #: Elements that can hold an article.
 CONTAINERS = {"article", "main", "section", "div", "td", "body", "center"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that are text whatever their names, which are often made from the words of a heading.
+NAMED_FREELY = {"body", "html", "article", "main", "p"} | HEADINGS | INLINE
 #: Characters outside links from which a block is running text wherever it stands.
 RUNNING = 80
 #: Elements that an opening one of the same kind closes.
@@ -66,6 +72,8 @@ class Element:
 
     ``loose`` is text outside links that no inner block holds, ``running`` that of long blocks,
     ``lead`` that of short paragraphs and headings outside inner containers, ``title`` that of h1.
+    A ``doubtful`` element is furniture if half of its text or more turns out to be links; ``inner``
+    is the number of containers closed before it.
     """
 
     tag: str
@@ -79,6 +87,9 @@ class Element:
     running: int = 0
     lead: int = 0
     title: int = 0
+    article: bool = False
+    doubtful: bool = False
+    inner: int = 0
 
 
 class Span(NamedTuple):
@@ -115,6 +126,22 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *names])
 
 
+def _judge(tag: str, attributes: str, article: bool) -> tuple[bool, bool]:
+    """Whether the names of an element mark it as furniture, and whether its links have to decide.
+
+    Ids of sections and within an article are often made from headings, so they never decide alone.
+    """
+    if not attributes or tag in NAMED_FREELY or not (found := _NAMES.findall(attributes)):
+        return False, False
+    ids = " ".join(a or b or c for name, a, b, c in found if name.lower() == "id")
+    names = " ".join(a or b or c for name, a, b, c in found if name.lower() != "id")
+    by_heading = article or tag == "section" or "section" in names.split()
+    sure = names if by_heading else f"{names} {ids}"
+    if FURNITURE_NAMES.search(sure) or FURNITURE_TOPICS.search(sure):
+        return True, False
+    return False, bool(TOPICS.search(f"{names} {ids}") or by_heading and FURNITURE_NAMES.search(ids))
+
+
 def read_page(html: str) -> Page:
     """Text outside furniture, and all containers with their scores."""
     page = Page()
@@ -126,6 +153,9 @@ def read_page(html: str) -> Page:
         while len(stack) > upto:
             e = stack.pop()
             top = stack[-1]
+            if e.doubtful and 2 * e.links >= e.text:
+                del page.pieces[e.start:], page.spans[e.inner:]
+                continue
             top.text += e.text
             top.links += e.links
             if e.tag in INLINE:
@@ -192,11 +222,12 @@ def read_page(html: str) -> Page:
                 while stack[-1].tag in same:
                     close(len(stack) - 1)
             top = stack[-1]
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])) if found[3] else ""
-            furniture = top.furniture or tag in FURNITURE or bool(
-                names and tag not in ("body", "html", "article", "main") and FURNITURE_NAMES.search(names))
+            named, doubtful = (False, False) if top.furniture else _judge(tag, found[3], top.article)
+            furniture = top.furniture or tag in FURNITURE or named
             path = f"{top.path}/{_step(tag, found[3])}" if tag in CONTAINERS else top.path
-            stack.append(Element(tag, path, furniture, len(page.pieces), linked=top.linked or tag == "a"))
+            stack.append(Element(tag, path, furniture, len(page.pieces), linked=top.linked or tag == "a",
+                                 article=top.article or tag in ("article", "main"), doubtful=doubtful,
+                                 inner=len(page.spans)))
     close(1)
     return page
 

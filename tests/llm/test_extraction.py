@@ -51,3 +51,13 @@ def test_title_and_lead_around_the_inner_container():
         assert text.startswith("Title " + lead.split("<p>")[1][:11]) and text.endswith("story.")
     teasers = "<div class=teasers>" + "<p><a href=/>Another story to read</a> and what it is about</p>" * 3 + "</div>"
     assert extraction.main_text(f"<body><div class=content>{story}</div>{teasers}").endswith("story.")
+
+
+def test_names_made_from_headings_keep_their_text():
+    body = ("<h1 id=notice>Title</h1><p class=share-price>Opening.</p><h2 id='search-results'>Search results</h2><p>Found.</p>"
+            "<section id='related-work'><h2>Related work</h2><p>Others <a href=/>did</a> this.</p></section>"
+            "<div class=social-history><p>Social history.</p></div>")
+    links = "<div class=related-posts><a href=/1>One</a> <a href=/2>Two</a></div><div class='x share'>Share this</div>"
+    for tag in ("article", "div"):
+        assert extraction.main_text(f"<body><{tag}>{body}{links}</{tag}>") == (
+            "Title Opening. Search results Found. Related work Others did this. Social history.")
