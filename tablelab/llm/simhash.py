@@ -85,7 +85,9 @@ def _spanning_links(max_bits: int):
             root, left = left[0], left[1:]
             frontier = [root]
             while frontier and len(left):
-                near = np.bitwise_count((left ^ frontier.pop()).view(np.uint64)) <= max_bits
+                differing = left ^ frontier.pop()
+                near = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1) >= 8 - max_bits
+                near[near] = np.bitwise_count(differing[near].view(np.uint64)) <= max_bits
                 out += [(int(root), int(x)) for x in left[near]]
                 frontier += list(left[near])
                 left = left[~near]
