@@ -1,7 +1,7 @@
 """The operators of this subpackage applied to whole tables, each as a function (spark, tables_dir).
 
 ``documents`` has doc_id, text and source, ``labels`` has doc_id, quality and toxic, ``pages``
-has page_id, url and html, and ``embeddings`` has vec_id, embedding and label.
+has page_id, url and html, ``embeddings`` has vec_id, embedding and label, and ``benchmark`` has text.
 """
 
 from __future__ import annotations
@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm import (bpe, cover_tree, extraction, lengths, mixing, neighbours, quality, sharding, simhash,
-                          toxicity)
+from tablelab.llm import (bpe, cover_tree, extraction, lengths, mixing, neighbours, quality, reputation, resampling,
+                          sharding, simhash, toxicity)
+from tablelab.llm.reputation import Rule
 from tablelab.sources.tables import read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
+URL_RULES = [Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("example.org", "/en/1", "block"),
+             Rule("com", "/fr/", "allow"), Rule("com", "/de/", "block")]
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +86,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     docs = read_table(spark, tables_dir, "documents")
     return simhash.near_duplicate_groups(docs, words_per_shingle=3, max_bits=3)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn so that their words resemble the benchmark's."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"),
+                               percent=10, seed=2024)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether curated rules or the reputation of its host let every page through."""
+    return reputation.judge_pages(read_table(spark, tables_dir, "pages"), URL_RULES)
