@@ -66,11 +66,13 @@ def host_reputations(outcomes: DataFrame, deviations: float = 1.645) -> DataFram
     for level, parent in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
         keys = [level, parent] if parent else [level]
         groups = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
-        groups = groups.join(above, parent) if parent else groups.withColumn("prior", F.lit((blocked + 1) / (n + 2)))
-        worth = _strength(groups)
+        groups = groups.join(above, parent) if parent else groups.select(
+            "*", F.lit((blocked + 1) / (n + 2)).alias("prior"), F.lit(n + 2.0).alias("behind"))
+        # A prior is worth no more than the outcomes behind it.
+        worth = F.least(F.lit(_strength(groups)), "behind")
         share = (F.col("blocked") + worth * F.col("prior")) / (F.col("n") + worth)
         known = groups.withColumn("share", share).withColumn("worth", F.col("n") + worth)
-        above = known.select(level, F.col("share").alias("prior"))
+        above = known.select(level, F.col("share").alias("prior"), F.col("worth").alias("behind"))
     deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("worth") + 1))
     return known.select("host", "share", (F.col("share") - deviations * deviation).alias("bound"), "n")
 
