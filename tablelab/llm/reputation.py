@@ -40,13 +40,13 @@ def _strength(groups: DataFrame) -> float:
     """Outcomes that a prior of these groups is worth, from the spread of their shares around it.
 
     With the correlation r of outcomes within a group, n(share - prior)² is expected to be
-    prior(1 - prior)(1 + (n - 1)r), and the prior is worth 1/r - 1 outcomes.
+    prior(1 - prior)(1 + (n - 1)r), and the prior is worth 1/r - 1 outcomes, one at least.
     """
     n, prior = F.col("n"), F.col("prior")
     spread = prior * (1 - prior)
     excess, room = groups.filter("n > 1").agg(
         F.sum(n * F.pow(F.col("blocked") / n - prior, 2) - spread), F.sum(spread * (n - 1))).first()
-    r = min(0.9, max(0.001, excess / room)) if room else 0.1
+    r = min(0.5, max(0.001, excess / room)) if room else 0.1
     return 1 / r - 1
 
 
