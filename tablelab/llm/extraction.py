@@ -7,15 +7,16 @@ other running text stands around that container, the one that holds them all.  V
 host and path, and every page is then extracted from the container with its host's winning
 path.  A page without such an element, or without a host, falls back on its own best one.
 
-Pages are read in one pass over their tags, without a document tree, so that unclosed and
-cut-off markup does no harm and memory stays at the size of one page.
+Pages are read in one pass over their tags, so that unclosed and cut-off markup does no harm.
+What is furniture is decided afterwards, as an element may well be called after a sidebar and
+hold the whole article.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -23,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelab.llm.hosts import with_host_columns
 from tablelab.session import stored
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(?:!|\?)[^>]*(?:>|\Z)"
@@ -37,21 +39,36 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements that stand within a line of text; all others begin a new block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
-#: Elements that never hold article text.
-FURNITURE = set("nav header footer aside form button select input dialog menu object audio video canvas "
-                "head".split()) | RAW
+#: Elements without any article text.
+NO_TEXT = set("button select input dialog menu object audio video canvas head".split()) | RAW
+#: Elements that hold article text only if they are the frame of the whole page.
+FURNITURE = {"nav", "header", "footer", "aside", "form"}
+#: Those that often do, as some pages lie in a form or never end their menu.
+UNSURE = {"nav", "form"}
 #: Words in class, id or role that mark such parts in plain elements.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|breadcrumbs?|header|footer|masthead"
-    r"|side-?bar|widget|comments?|commentlist|replies|disqus|cookies?|consent|popup|modal|overlay|newsletter|subscribe"
-    r"|signup|login|pagination|pager|toolbar|complementary|contentinfo)(?=$|[\s_-])", re.IGNORECASE)
-#: Words that do so as a whole name; within a longer one, as in related-work, they may also name a topic.
+_WORDS = (r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|breadcrumbs?|header|footer|masthead|side-?bar|widget"
+          r"|cookies?|consent|popup|modal|overlay|newsletter|subscribe|signup|login|pagination|pager|toolbar"
+          r"|complementary|contentinfo)(?=$|[\s_-])")
+FURNITURE_NAMES = re.compile(rf"(?:^|\s){_WORDS}", re.IGNORECASE)
+#: The same words at the end of a name, as in site-header, may belong to the frame of a page.
+FRAME_NAMES = re.compile(rf"[_-]{_WORDS}", re.IGNORECASE)
+#: Names that say what else is on the page, not what the element holds.
+_ABOUT_PAGE = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)-\S+", re.IGNORECASE)
+#: Names of reader comments.
+COMMENT_NAMES = re.compile(r"(?:^|\s)(?:comments?(?!-(?:open|closed))|commentlist|replies|disqus)(?=$|[\s_-])", re.IGNORECASE)
+#: Names that decide on paragraphs and within a line of text, too.
+_SMALL_PARTS = re.compile(r"(?:^|\s)(?:ads?|advert|advertisement|comments?)(?=$|\s)", re.IGNORECASE)
+#: Words that mark furniture as a whole name; within a longer one, as in related-work, they may also name a topic.
 _TOPICS = (r"(?:nav|navbar|navigation|menu|aside|respond|notice|notification|alert|subscription|share|sharing|social"
            r"|related|recommended|search)")
 FURNITURE_TOPICS = re.compile(rf"(?:^|\s){_TOPICS}(?=$|\s)", re.IGNORECASE)
 TOPICS = re.compile(rf"(?:^|[\s_-])(?:{_TOPICS}|nav\w*)(?=$|[\s_-])", re.IGNORECASE)
+#: Names of an article's own header.
+TITLE_NAMES = re.compile(r"(?:^|\s)(?:entry|post|article|story|page|content)[_-]header(?=$|\s)", re.IGNORECASE)
 #: Elements that can hold an article.
 CONTAINERS = {"article", "main", "section", "div", "td", "body", "center"}
+#: Elements within which containers have paths of their own; deeper ones belong to the last of these.
+DEEPEST = 200
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that are text whatever their names, which are often made from the words of a heading.
 NAMED_FREELY = {"body", "html", "article", "main", "p"} | HEADINGS | INLINE
@@ -62,34 +79,29 @@ _SIBLINGS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "
              "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
 
-#: Tasks that share a host's pages when paths are joined, not broadcast.
-_SALTS = 64
+#: How sure it is that an element is furniture: if links make up half of it, unless it frames the page, always.
+TEXT, DOUBTFUL, FRAME, SURE, ALWAYS = range(5)
 
 
-@dataclass
 class Element:
-    """An open element: its path, whether it is furniture, and the text of its blocks so far.
+    """An element of a page with what it holds, its furniture included until that has been removed.
 
     ``loose`` is text outside links that no inner block holds, ``running`` that of long blocks,
     ``lead`` that of short paragraphs and headings outside inner containers, ``title`` that of h1.
-    A ``doubtful`` element is furniture if half of its text or more turns out to be links; ``inner``
-    is the number of containers closed before it.
     """
 
-    tag: str
-    path: str
-    furniture: bool
-    start: int
-    text: int = 0
-    links: int = 0
-    linked: bool = False
-    loose: int = 0
-    running: int = 0
-    lead: int = 0
-    title: int = 0
-    article: bool = False
-    doubtful: bool = False
-    inner: int = 0
+    __slots__ = ("tag", "path", "parent", "level", "block", "kind", "article", "linked", "titled", "start", "end",
+                 "own_text", "own_links", "loose", "gone", "text", "links", "running", "given", "lead", "title")
+
+    def __init__(self, tag: str, path: str, parent: Element | None, start: int):
+        self.tag, self.path, self.parent, self.start, self.end = tag, path, parent, start, start
+        self.level = 0 if parent is None else parent.level + 1
+        self.block = self if parent is None or tag not in INLINE else parent.block
+        self.kind = TEXT
+        self.article = parent is not None and (parent.article or parent.tag in ("article", "main"))
+        self.linked = tag == "a" or parent is not None and parent.linked
+        self.own_text = self.own_links = self.loose = 0
+        self.gone = self.titled = False
 
 
 class Span(NamedTuple):
@@ -109,13 +121,14 @@ class Span(NamedTuple):
 
 @dataclass
 class Page:
-    """Text pieces of a page in order, and its containers."""
+    """Text pieces of a page in order with the elements that hold them, and its containers."""
 
-    pieces: list[str] = field(default_factory=list)
-    spans: list[Span] = field(default_factory=list)
+    pieces: list[tuple[str, Element]]
+    spans: list[Span]
 
     def text(self, spans: list[tuple[int, int]]) -> str:
-        return " ".join(" ".join("".join(self.pieces[a:b]).split()) for a, b in spans).strip()
+        blocks = ("".join(text for text, e in self.pieces[a:b] if not e.gone) for a, b in spans)
+        return " ".join(" ".join(block.split()) for block in blocks).strip()
 
 
 def _step(tag: str, attributes: str) -> str:
@@ -126,68 +139,55 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *names])
 
 
-def _judge(tag: str, attributes: str, article: bool) -> tuple[bool, bool]:
-    """Whether the names of an element mark it as furniture, and whether its links have to decide.
+def _judge(e: Element, attributes: str) -> int:
+    """How sure the names of an element mark it as furniture.
 
-    Ids of sections and within an article are often made from headings, so they never decide alone.
+    Ids of sections and within an article are often made from headings, so they never decide alone,
+    except those of reader comments.
     """
-    if not attributes or tag in NAMED_FREELY or not (found := _NAMES.findall(attributes)):
-        return False, False
+    if not attributes or e.tag in ("body", "html", "main") or not (found := _NAMES.findall(attributes)):
+        return TEXT
     ids = " ".join(a or b or c for name, a, b, c in found if name.lower() == "id")
-    names = " ".join(a or b or c for name, a, b, c in found if name.lower() != "id")
-    by_heading = article or tag == "section" or "section" in names.split()
-    sure = names if by_heading else f"{names} {ids}"
-    if FURNITURE_NAMES.search(sure) or FURNITURE_TOPICS.search(sure):
-        return True, False
-    return False, bool(TOPICS.search(f"{names} {ids}") or by_heading and FURNITURE_NAMES.search(ids))
-
-
-def read_page(html: str) -> Page:
-    """Text outside furniture, and all containers with their scores."""
-    page = Page()
-    body = Element("", "", False, 0)
-    stack = [body]
+    names = _ABOUT_PAGE.sub("", " ".join(a or b or c for name, a, b, c in found if name.lower() != "id"))
+    if e.tag in NAMED_FREELY:
+        return ALWAYS if _SMALL_PARTS.search(names) else TEXT
+    if COMMENT_NAMES.search(f"{names} {ids}"):
+        return ALWAYS
+    by_heading = e.article or e.tag == "section" or "section" in names.split()
+    decisive = names if by_heading else f"{names} {ids}"
+    e.titled = bool(TITLE_NAMES.search(names))
+    if FURNITURE_NAMES.search(decisive) or FURNITURE_TOPICS.search(decisive):
+        return SURE
+    if FRAME_NAMES.search(decisive):
+        return FRAME
+    return DOUBTFUL if TOPICS.search(f"{names} {ids}") or by_heading and FURNITURE_NAMES.search(ids) else TEXT
+
+
+def _parse(html: str, by_name: bool) -> tuple[list[tuple[str, Element]], list[Element]]:
+    """Text pieces with their elements, and all elements in the order in which they open."""
+    root = Element("", "", None, 0)
+    pieces, elements, stack = [], [root], [root]
+    opened: dict[str, int] = defaultdict(int)
     at, size = 0, len(html)
 
     def close(upto: int) -> None:
         while len(stack) > upto:
             e = stack.pop()
-            top = stack[-1]
-            if e.doubtful and 2 * e.links >= e.text:
-                del page.pieces[e.start:], page.spans[e.inner:]
-                continue
-            top.text += e.text
-            top.links += e.links
-            if e.tag in INLINE:
-                top.loose += e.loose
-            elif e.tag == "h1":
-                e.title += e.loose
-            elif e.loose >= RUNNING:
-                e.running += e.loose
-            elif e.tag == "p" or e.tag in HEADINGS:
-                e.lead += e.loose
-            given = e.running
-            if e.tag not in CONTAINERS:
-                top.lead += e.lead
-            elif 4 * e.links >= e.text:  # teasers and lists of links
-                given = 0
-            top.running += given
-            top.title += e.title
-            if e.tag in CONTAINERS and not e.furniture and e.text > e.links:
-                page.spans.append(Span(e.path, top.path, e.start, len(page.pieces), e.text - 2.0 * e.links,
-                                       e.text, e.running, given, e.lead, e.title))
+            e.end = len(pieces)
+            opened[e.tag] -= 1
 
     def say(text: str) -> None:
+        if not text:
+            return
         top = stack[-1]
-        if text and not top.furniture:
-            text = unescape(text) if "&" in text else text
-            page.pieces.append(text)
-            n = len(text.strip())
-            top.text += n
+        text = unescape(text) if "&" in text else text
+        pieces.append((text, top))
+        if n := len(text.strip()):
+            top.own_text += n
             if top.linked:
-                top.links += n
+                top.own_links += n
             else:
-                top.loose += n
+                top.block.loose += n
 
     while at < size:
         found = _TAG.search(html, at)
@@ -199,10 +199,10 @@ def read_page(html: str) -> Page:
         if not (tag := found[2]):
             continue
         tag = tag.lower()
-        if tag not in INLINE and not stack[-1].furniture:
-            page.pieces.append(" ")
+        if tag not in INLINE:
+            pieces.append((" ", root))
         if found[1]:
-            for k in range(len(stack) - 1, 0, -1):
+            for k in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[k].tag == tag:
                     close(k)
                     break
@@ -213,23 +213,104 @@ def read_page(html: str) -> Page:
             at = end.end() if end else size
         elif tag not in VOID and not found[3].rstrip().endswith("/"):
             if same := _SIBLINGS.get(tag):
-                if stack[-1].tag in INLINE:
-                    k = len(stack) - 1
-                    while stack[k].tag in INLINE:
-                        k -= 1
-                    if stack[k].tag in same:
-                        close(k)
+                if stack[-1].block.tag in same:
+                    close(stack[-1].block.level)
                 while stack[-1].tag in same:
                     close(len(stack) - 1)
             top = stack[-1]
-            named, doubtful = (False, False) if top.furniture else _judge(tag, found[3], top.article)
-            furniture = top.furniture or tag in FURNITURE or named
-            path = f"{top.path}/{_step(tag, found[3])}" if tag in CONTAINERS else top.path
-            stack.append(Element(tag, path, furniture, len(page.pieces), linked=top.linked or tag == "a",
-                                 article=top.article or tag in ("article", "main"), doubtful=doubtful,
-                                 inner=len(page.spans)))
-    close(1)
-    return page
+            path = f"{top.path}/{_step(tag, found[3])}" if tag in CONTAINERS and len(stack) < DEEPEST else top.path
+            e = Element(tag, path, top, len(pieces))
+            named = _judge(e, found[3]) if by_name else TEXT
+            e.kind = ALWAYS if tag in NO_TEXT else max(named, FRAME if tag in UNSURE else SURE if tag in FURNITURE else TEXT)
+            stack.append(e)
+            elements.append(e)
+            opened[tag] += 1
+    close(0)
+    return pieces, elements
+
+
+def _measure(elements: list[Element]) -> None:
+    """Sum up what every element holds, without what is gone."""
+    for e in elements:
+        e.gone = e.gone or e.parent is not None and e.parent.gone
+        e.text, e.links, e.title, e.running, e.lead = e.own_text, e.own_links, 0, 0, 0
+        if e.tag == "h1":
+            e.title = e.loose
+        elif e.tag not in INLINE and e.loose >= RUNNING:
+            e.running = e.loose
+        elif e.tag == "p" or e.tag in HEADINGS:
+            e.lead = e.loose
+    for e in reversed(elements):
+        # Teasers and lists of links give no running text.
+        e.given = 0 if e.tag in CONTAINERS and 4 * e.links >= e.text else e.running
+        if e.parent is not None and not e.gone:
+            top = e.parent
+            top.text += e.text
+            top.links += e.links
+            top.running += e.given
+            top.title += e.title
+            if e.tag not in CONTAINERS:
+                top.lead += e.lead
+
+
+def _remove_furniture(elements: list[Element]) -> None:
+    """Mark as gone what is furniture, once all of the page is known.
+
+    An element that holds the page's largest article is its frame and stays, whatever its names.  So does a
+    form, a menu or the bearer of a frame's name that holds most of the running text that is left.
+    """
+    _measure(elements)
+    if not any(e.kind for e in elements):
+        return
+    for e in elements:
+        e.gone = e.kind == ALWAYS or e.parent is not None and e.parent.gone
+    articles = [e for e in elements if e.tag in ("article", "main") and not e.gone]
+    frame = set()
+    if articles:
+        e = max(articles, key=lambda a: a.text - 2 * a.links)
+        while e is not None:
+            frame.add(e)
+            e = e.parent
+
+    def remove(e: Element) -> None:
+        e.gone = True
+        if e.titled or e.tag == "header" and e.article:
+            heads.add(e)
+
+    heads: set[Element] = set()
+    for e in elements:
+        if e not in frame and (e.kind == SURE or e.kind == DOUBTFUL and 2 * e.links >= e.text):
+            remove(e)
+    _keep_headings(heads, elements)
+    _measure(elements)
+    most = elements[0].running or elements[0].text - elements[0].links
+    heads.clear()
+    for e in elements:
+        if e.kind == FRAME and e not in frame and 2 * (e.running if elements[0].running else e.text - e.links) <= most:
+            remove(e)
+    _keep_headings(heads, elements)
+    _measure(elements)
+
+
+def _keep_headings(heads: set[Element], elements: list[Element]) -> None:
+    """Move the headings of an article's header out of it."""
+    if heads:
+        for e in elements:
+            if e.tag in HEADINGS and e.kind == TEXT:
+                top = e.parent
+                while top is not None and top not in heads and not top.kind:
+                    top = top.parent
+                if top in heads:
+                    e.parent, e.gone = top.parent, False
+
+
+def read_page(html: str, by_name: bool = True) -> Page:
+    """Text outside furniture, and all containers with their scores; names can be left out of account."""
+    pieces, elements = _parse(html, by_name)
+    _remove_furniture(elements)
+    return Page(pieces, [Span(e.path, e.parent.path, e.start, e.end, e.text - 2.0 * e.links, e.text, e.running, e.given,
+                              e.lead, e.title)
+                         for e in elements[1:] if e.path != e.parent.path and not e.gone and e.text > e.links])
 
 
 def best_container(page: Page) -> tuple[str, float] | None:
@@ -277,19 +358,23 @@ def main_text(html: str | None, path: str | None = None) -> str:
     """Text of the containers at ``path``, or of the page's own best one where there is none.
 
     White space within a block becomes one space, and blocks are joined by one.  A page without
-    any container with text gives the text outside furniture.
+    any container with text gives the text outside furniture; where that is empty, the names of
+    elements are left out of account.
     """
-    page = read_page(html or "")
-    spans = sorted((s.start, s.end) for s in page.spans if s.path == path)
-    if not spans:
+    for by_name in (True, False):
+        page = read_page(html or "", by_name)
         own = best_container(page)
-        spans = sorted((s.start, s.end) for s in page.spans if own and s.path == own[0]) or [(0, len(page.pieces))]
-    outer, end = [], -1
-    for a, b in spans:
-        if b > end:
-            outer.append((a, b))
-            end = b
-    return page.text(outer)
+        for wanted in (path, own and own[0]):
+            outer, end = [], -1
+            for a, b in sorted((s.start, s.end) for s in page.spans if s.path == wanted):
+                if b > end:
+                    outer.append((a, b))
+                    end = b
+            if text := page.text(outer):
+                return text
+        if text := page.text([(0, len(page.pieces))]):
+            return text
+    return ""
 
 
 def host(url: Column) -> Column:
@@ -325,14 +410,7 @@ def extract_pages(pages: DataFrame, broadcast_bytes: int = 16 << 20) -> DataFram
         return pd.Series([main_text(h, p) for h, p in zip(html, path)], dtype=object)
 
     winners = stored(host_paths(pages), "host-paths")
-    size = winners.agg(F.sum(F.octet_length("host") + F.octet_length("path"))).first()[0] or 0
-    read = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"),
-                        F.pmod(F.xxhash64("page_id", "url"), F.lit(_SALTS)).alias("salt"))
-    if size <= broadcast_bytes:
-        joined = read.join(F.broadcast(winners), "host", "left")
-    else:  # a host's pages are spread over tasks, each with a copy of its path
-        salts = F.sequence(F.lit(0).cast("bigint"), F.lit(_SALTS - 1).cast("bigint"))
-        joined = read.join(winners.withColumn("salt", F.explode(salts)), ["host", "salt"], "left")
-    return (joined
+    read = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
+    return (with_host_columns(read, winners, ["page_id", "url"], broadcast_bytes)
             .select("page_id", "url", extract("html", F.col("path")).alias("text"))
             .withColumn("n_chars", F.length("text")))

@@ -38,17 +38,17 @@ def registered_domain(host: Column) -> Column:
     return F.coalesce(F.nullif(F.regexp_extract(host_name(host), r"[^.]+\." + _SUFFIX, 0), F.lit("")), public_suffix(host))
 
 
-def with_host_columns(rows: DataFrame, table: DataFrame, spread_by: str, broadcast_bytes: int) -> DataFrame:
+def with_host_columns(rows: DataFrame, table: DataFrame, spread_by: list[str], broadcast_bytes: int) -> DataFrame:
     """``rows`` with the columns of ``table`` (one row per ``host``), null where it has no such host.
 
     ``table`` is broadcast if its text, which is counted, takes up to ``broadcast_bytes``, so that
-    rows needn't move.  Beyond that each host's rows are spread over tasks by the column ``spread_by``, and each
+    rows needn't move.  Beyond that each host's rows are spread over tasks by the columns ``spread_by``, and each
     of these tasks has a copy of the host's entry.
     """
     texts = [F.octet_length(f.name) for f in table.schema.fields if f.dataType.simpleString() == "string"]
     size = table.agg(F.sum(sum(texts, F.lit(16)))).first()[0] or 0
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(table), "host", "left")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, ["host", "_salt"], "left").drop("_salt")

@@ -90,6 +90,6 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], most_blocked: float = 0
               .select("*", fitting_rule(F.col("host"), F.col("path"), rules).alias("found")))
     reputations = host_reputations(judged.select("host", (F.col("found.verdict") == "block").alias("blocked")))
     bad = stored(reputations.filter(F.col("bound") > most_blocked).select("host", F.lit("block").alias("by_host")), "bad-hosts")
-    return (with_host_columns(judged, bad, "page_id", broadcast_bytes)
+    return (with_host_columns(judged, bad, ["page_id", "path"], broadcast_bytes)
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
                     F.coalesce("found.verdict", "by_host", F.lit("allow")).alias("verdict")))

@@ -1,5 +1,7 @@
 """Extraction from invented pages."""
 
+import pytest
+
 from tablelab.llm import extraction
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="<p>no</p>";</script></head>
@@ -61,3 +63,40 @@ def test_names_made_from_headings_keep_their_text():
     for tag in ("article", "div"):
         assert extraction.main_text(f"<body><{tag}>{body}{links}</{tag}>") == (
             "Title Opening. Search results Found. Related work Others did this. Social history.")
+
+
+STORY = "<h1>Title</h1><p>" + "A sentence of the story. " * 20 + "</p><p>The end.</p>"
+TOLD = "Title " + "A sentence of the story. " * 20 + "The end."
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form action=/post>{}</form>",
+    "<body><form><div id=menu><a href=/>Home</a></div><div class=text>{}</div><input type=submit></form>",
+    "<div class='content has-sidebar'><article>{}</article><div class=sidebar>Side</div></div>",
+    "<div class='content no-sidebar'><article>{}</article></div>",
+    "<div class='site has-header-image'><article>{}</article></div>",
+    "<body><div class='elementor-widget'>{}</div><div class=site-footer>Made by us</div>",
+    "<body><div class='widget'>{}</div>",
+    "<body><nav><a href=/>Home</a><article>{}</article><footer>Us</footer>",
+    "<body><nav><a href=/>Home</a><main>{}</main></body>",
+    "<body><aside><article><h2>Other</h2>Teaser</article></aside><article>{}</article>",
+    "<body><article>{}<section id=comments><p>I like it</p></section></article>",
+    "<body><div>{}<section id=comments><p>I like it</p></section></div>",
+    "<body><article>{}<div id=comments><article class=comment>I like it a lot</article></div></article>",
+    "<body><article>{}<p class=ad>Buy this</p><p class=comment>Nice</p><b><span class=advert>Buy</span></b></article>",
+    "<body><article>{}<ol class=comment-list><li><article>" + "I disagree with all of it. " * 60 + "</article></ol></article>",
+])
+def test_frames_stay_and_furniture_goes(page):
+    assert extraction.main_text(page.format(STORY)) == TOLD
+
+
+@pytest.mark.parametrize("head", ["<header><h1>Title</h1>By <b>us</b></header>", "<div class=entry-header><h1>Title</h1><i>1 May</i></div>",
+                                  "<header class=entry-header><div><h1>Title</h1></div><nav><h2>More</h2></nav></header>"])
+def test_title_in_the_header_of_an_article(head):
+    story = STORY.split("</h1>")[1]
+    assert extraction.main_text(f"<body><header><h1>Site</h1></header><article>{head}{story}</article>") == TOLD
+
+
+@pytest.mark.parametrize("mess", ["<div>", "<b>", "<b></i>", "<nav>", "<div class=a>x", "<b><p>", "<article>"])
+def test_unclosed_elements_by_the_thousand(mess):
+    assert extraction.main_text(mess * 20_000 + "<p>" + "Still read. " * 9).endswith("Still read.")

@@ -62,5 +62,5 @@ def test_join_keeps_all_rows(spark):
     rows = spark.range(1000).selectExpr("id", "if(id < 900, 'hot', 'h' || id) host")
     table = spark.createDataFrame([("hot", "y"), ("h950", "z")], "host string, by string")
     for size in (0, 1 << 20):
-        assert with_host_columns(rows, table, "id", size).groupBy("by").count().orderBy("by").collect() == \
+        assert with_host_columns(rows, table, ["id"], size).groupBy("by").count().orderBy("by").collect() == \
             [(None, 99), ("y", 900), ("z", 1)]
