@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 18
 
 
-@lru_cache(maxsize=1 << 18)
+#: Longer features aren't remembered, so that what is takes little memory.
+REMEMBERED = 64
+
+
 def slot(feature: str) -> int:
     """Place of a text feature in the weight array; equal on every machine and run."""
+    return _slot(feature) if len(feature) <= REMEMBERED else _slot.__wrapped__(feature)
+
+
+@lru_cache(maxsize=1 << 18)
+def _slot(feature: str) -> int:
     return zlib.crc32(feature.encode("utf-8", "replace")) & (SLOTS - 1)
 
 
@@ -26,12 +34,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, targets: list[str], max_
     Rows are chosen by a hash of doc_id, so reruns agree.  At most ``max_rows`` label rows are
     chosen before the texts are read, and documents over ``max_chars`` characters don't serve
     for fitting, which bounds the sample's size at any corpus size.  Rows with a null id,
-    target or text are left out.
+    target or text are left out.  An id with several labels has the greatest of them.
     """
-    known = labels.select("doc_id", *targets).dropna().dropDuplicates(["doc_id"])
+    known = (labels.select("doc_id", *targets).dropna().groupBy("doc_id").agg(F.max(F.struct(*targets)).alias("label"))
+             .select("doc_id", "label.*"))
     share = min(1.0, max_rows / max(1, known.count()))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 30)) < int(share * (1 << 30))
-    chosen = F.broadcast(known.filter(draw).limit(max_rows))
+    lot = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1 << 30))
+    draw = lot < int(share * (1 << 30))
+    chosen = F.broadcast(known.filter(draw).orderBy(lot, "doc_id").limit(max_rows))
     texts = docs.select("doc_id", "text").filter(draw & F.col("text").isNotNull() & (F.length("text") <= max_chars))
-    return texts.join(chosen, "doc_id").select("doc_id", "text", *targets).limit(max_rows).toPandas() \
-                .sort_values(["doc_id", "text"], ignore_index=True)
+    # Only repeated documents can exceed the number of rows here.
+    return (texts.join(chosen, "doc_id").select("doc_id", "text", *targets)
+            .orderBy(lot, "doc_id", F.xxhash64("text")).limit(max_rows).toPandas()
+            .sort_values(["doc_id", "text"], ignore_index=True))

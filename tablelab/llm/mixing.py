@@ -54,20 +54,21 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_epochs: floa
 
 
 def mix(docs: DataFrame, size: Column, weights: Sequence[float] = (1, 2, 3), most_epochs: float = 3,
-        seed: int = 0, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+        seed: int = 0, keep: Sequence[str] = ("doc_id",), order: Column | None = None) -> DataFrame:
     """What the mix takes of every document, to the word.
 
     Returns the ``keep`` columns and ``size``, ``source_size``, ``target``, ``before`` (words of
-    the source ahead of the document in the random order) and ``taken``: its words times the
+    the source ahead of the document in the order, a hash of ``order`` or else of all that is kept) and ``taken``: its words times the
     full epochs, plus what the last, partial epoch takes of it.  The words taken from a source
     add up to its rounded target.  Reruns agree.  Null sources form a source; documents without
     words give none; repeated rows count as often as they occur.
     """
     names = [f"k{i}" for i in range(len(keep))]
     sizes = stored(docs.select(F.struct(*[F.col(k).alias(n) for k, n in zip(keep, names)]).alias("kept"),
-                               F.col("source").alias("source"), size.alias("size")), "sizes")
+                               F.col("source").alias("source"), size.alias("size"),
+                               *([] if order is None else [order.alias("order")])), "sizes")
     targets = source_targets(sizes, weights, most_epochs)
-    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "kept", "size"), 1)
+    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *(["kept"] if order is None else ["order"]), "size"), 1)
     # The bit pattern of the key as a share of its range, times the number of ranges.
     ranges = F.ceil(F.col("source_rows") / RANGE_ROWS)
     placed = (sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
@@ -94,11 +95,12 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_
     """The mix itself: whole documents with all their columns, repeated once per epoch that takes them.
 
     A document that a budget ends in stays whole if at least half of it is within the budget.
+    Documents are ordered by a hash of id and text, so that however the rows lie, the same ones are taken.
     """
     held = stored(docs.select(F.struct("*").alias("doc"), F.col("source").alias("source"), F.col("text").alias("text"),
                               F.monotonically_increasing_id().alias("row")), "mixing")
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    taken = (mix(held, word_count(F.col("text")), weights, most_epochs, seed, keep=["row"])
+    taken = (mix(held, word_count(F.col("text")), weights, most_epochs, seed, keep=["row"], order=F.xxhash64("doc.doc_id", "text"))
              .filter("taken > 0").select("row", copies.alias("copies")).filter("copies > 0"))
     return (held.select("row", "doc").join(taken, "row")
             .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("epoch")).select("doc.*"))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.llm.labelled import SLOTS, labelled_sample, slot
+from tablelab.llm.labelled import REMEMBERED, SLOTS, labelled_sample, slot
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d+")
@@ -33,7 +33,7 @@ def shape(token: str) -> str:
     if token.isalpha():
         return "a" if token.islower() else "A" if token.isupper() and len(token) > 1 else "Aa"
     runs = _LETTERS.sub(lambda m: "a" if m[0].islower() else "A" if m[0].isupper() and len(m[0]) > 1 else "Aa", token)
-    return _DIGITS.sub("0", runs)[:24]
+    return _DIGITS.sub("0", runs)
 
 
 #: Place of the weight of a token that repeats the one before it.
@@ -42,7 +42,7 @@ _AGAIN = slot("again")
 
 def token_slots(token: str) -> tuple[int, int]:
     """Places of a token's two weights: of its lower-case form and of its shape."""
-    return slot(token.lower()[:64]), slot("shape " + shape(token))
+    return slot(token.lower()), slot("shape " + shape(token))
 
 
 @dataclass
@@ -67,10 +67,12 @@ class GradeModel:
                 before = t
                 v = known.get(t)
                 if v is None:
-                    if len(known) >= _KNOWN_TOKENS:
-                        known.clear()
                     word, form = token_slots(t)
-                    v = known[t] = weights[word] + weights[form]
+                    v = weights[word] + weights[form]
+                    if len(t) <= REMEMBERED:
+                        if len(known) >= _KNOWN_TOKENS:
+                            known.clear()
+                        known[t] = v
                 total += v
             return 1 / (1 + np.exp(np.clip(self.thresholds - total / max(1, len(tokens)), -50, 50)))
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelab.llm import quality, queries, toxicity
+from tablelab.llm.labelled import labelled_sample
 
 DOCS = "doc_id bigint, text string, score double, quality int, toxic string"
 
@@ -71,6 +72,23 @@ def test_grades_are_ordered(spark, corpus):
     assert means == sorted(means)
 
 
+def test_whole_tokens_count():
+    """Made-up tokens that differ only after 70 characters, and shapes that differ only after 30 runs."""
+    ends = ["x" * 70 + e for e in ("good", "poor")]
+    forms = ["a-" * 30 + e for e in ("b", "7")]
+    for good, poor in (ends, forms):
+        texts = [f"word{i % 7} {poor if i % 3 else good}" for i in range(90)]
+        tails = quality.fit_grades(texts, np.array([int(i % 3 == 0) for i in range(90)])).scorer()
+        assert tails(f"word1 {good}")[0] > 0.5 > tails(f"word1 {poor}")[0]
+
+
+def test_sample_is_the_same_in_any_partitions(spark, corpus):
+    docs, labels = corpus
+    twice = labels.unionByName(labels.withColumn("toxic", 1 - F.col("toxic")))
+    samples = [labelled_sample(docs.repartition(n), twice.repartition(n), ["quality", "toxic"], 50, 10_000) for n in (1, 7)]
+    assert samples[0].equals(samples[1]) and 30 <= len(samples[0]) <= 50 and set(samples[0]["toxic"]) == {1}
+
+
 def test_odd_texts_get_scores(spark, corpus):
     docs, labels = corpus
     odd = spark.createDataFrame([(i, t, 0.1, 1, "x") for i, t in ODD], DOCS)

@@ -82,3 +82,9 @@ def test_mixed_documents_keep_their_columns(spark):
     assert mixed.columns == docs.columns
     assert max(Counter(r.doc_id for r in mixed.filter("doc_id != 5000").collect()).values()) <= 3
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_mix_is_the_same_in_any_partitions(spark):
+    docs = docs_of(spark, [(i, f"word{i} " * (i % 13 + 1), "abc"[i % 3]) for i in range(300)])
+    copies = [Counter(r.doc_id for r in mixing.mixed_documents(docs.repartition(n)).collect()) for n in (1, 7)]
+    assert copies[0] == copies[1] and len(set(copies[0].values())) > 1
