@@ -26,10 +26,10 @@ def _credits(spark, tables_dir):
 # ---------------------------------------------------------------- catalogue load and checks
 
 def load_film_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish catalog_films (clustered by score and film_id) and catalog_credits (clustered by
+    """Publish catalog_films (clustered by score and by film_id) and catalog_credits (clustered by
     cast_id), replacing earlier versions, and describe them."""
     publish_table(_films(spark, tables_dir), "catalog_films", ["score", "film_id"])
-    publish_table(_credits(spark, tables_dir), "catalog_credits", ["cast_id", "film_id"])
+    publish_table(_credits(spark, tables_dir), "catalog_credits", ["cast_id"])
     return describe_tables(spark, ["catalog_films", "catalog_credits"])
 
 

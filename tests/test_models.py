@@ -3,6 +3,7 @@ import os
 import numpy as np
 import pytest
 
+from tablelab.operators.ml import svm
 from tablelab.plans import models
 from tests.oracle import assert_same_bag, duck
 
@@ -58,6 +59,27 @@ def test_forest_and_importances(spark, sf001):
     assert sorted(imp["rank"]) == list(range(1, 15))
 
 
+@pytest.mark.parametrize("c", [0.01, 1.0])
+def test_hinge_loss_is_least(spark, sf001, c):
+    """The loss lies within 0.1% of a lower bound, which the dual problem gives."""
+    eeg = _eeg(spark, sf001)
+    x = eeg[[f"x{i}" for i in range(14)]].to_numpy()
+    x, y = (x - x.mean(axis=0)) / x.std(axis=0), 2.0 * eeg.y.to_numpy() - 1
+    rows = spark.createDataFrame([(*map(float, v), int(t > 0)) for v, t in zip(x, y)], [*models.Z, "y"]).repartition(3)
+    w = svm.fit_svms(rows, models.Z, "y", [svm.Svm(c, "linear")], 1.0)[0][0]
+    ones = np.column_stack((x, np.ones(len(x))))
+    loss = w[:-1] @ w[:-1] / 2 + c * np.maximum(0, 1 - y * (ones @ w)).sum()
+    for _ in range(3000):
+        short = 1 - y * (ones @ w)
+        pull = 1 / (2 * np.maximum(np.abs(short), 1e-7))
+        w = np.linalg.solve((ones.T * pull) @ ones + np.diag([1 / c] * 14 + [1e-9]), ones.T @ (y * (0.5 + pull)))
+    dual = c * np.clip(0.5 + (1 - y * (ones @ w)) * pull, 0, 1)
+    side = np.where(dual @ y > 0, y > 0, y < 0)  # the dual needs equal sums on both sides
+    dual[side] *= 1 - abs(dual @ y) / dual[side].sum()
+    bound = dual.sum() - np.square((dual * y) @ x).sum() / 2
+    assert bound <= loss <= 1.001 * bound
+
+
 def test_svms(spark, sf001):
     lin = {r.split: r.accuracy for r in models.linear_svm(spark, sf001).collect()}
     rbf = {r.split: r.accuracy for r in models.rbf_svm(spark, sf001).collect()}
