@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tablelab.operators.relational import pair_members, top_k
 
+#: Members of one item that a task pairs with as many others.
+BLOCK_MEMBERS = 2_000
+
 
 def summarize(df: DataFrame, col: str, prefix: str = "score") -> DataFrame:
     """Row count, non-null count, mean (double), minimum and maximum of a column; one row."""
@@ -85,11 +88,35 @@ def top_rated_members(members: DataFrame, items: DataFrame, score_above: float =
     return top_k(joined, order, k, rank_col=None).select(member, name, "avg_score")
 
 
+def _member_pairs(counted: DataFrame, item: str, member: str) -> DataFrame:
+    """Every two members of an item, the lower id first, with ``n``: the product of their row counts.
+
+    ``counted`` has one row per item and member with the count ``_m``; its other columns are kept.
+    The pairs of an item grow with the square of its members, so a large item is cut into blocks
+    of members, and every two blocks meet in a task of their own.
+    """
+    large = (counted.groupBy(item).agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("_blocks"))
+             .filter("_blocks > 1"))
+    blocks = F.coalesce("_blocks", F.lit(1))
+    placed = (counted.join(large, item, "left").withColumn("_all", F.sequence(F.lit(0), blocks - 1))
+              .withColumn("_own", F.pmod(F.xxhash64(member), blocks).cast("int")).drop("_blocks"))
+    a = placed.withColumnsRenamed({member: "cast_a", "_own": "_block_a"}).withColumn("_block_b", F.explode("_all")).drop("_all")
+    b = placed.select(item, F.col(member).alias("cast_b"), F.col("_m").alias("_n"), F.col("_own").alias("_block_b"),
+                      F.explode("_all").alias("_block_a"))
+    # The number of tasks is given, as the few bytes of a large item stand for much work.
+    tasks, key = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions")), [item, "_block_a", "_block_b"]
+    return (a.repartition(tasks, *key).join(b.repartition(tasks, *key), key).filter("cast_a < cast_b")
+            .withColumn("n", F.col("_m") * F.col("_n")).drop("_m", "_n", "_block_a", "_block_b"))
+
+
+def _counted(members: DataFrame, item: str, member: str) -> DataFrame:
+    return members.groupBy(item, member).agg(F.count(F.lit(1)).alias("_m"))
+
+
 def cooccurring_pairs(members: DataFrame, item: str = "film_id", member: str = "cast_id") -> DataFrame:
     """Every two rows of the same item with a.member < b.member; repeats multiply the bag."""
-    a = members.select(F.col(item), F.col(member).alias("cast_a"))
-    b = members.select(F.col(item), F.col(member).alias("cast_b"))
-    return a.join(b, item).filter(F.col("cast_a") < F.col("cast_b")).select(item, "cast_a", "cast_b")
+    return (_member_pairs(_counted(members, item, member), item, member)
+            .select(item, "cast_a", "cast_b", F.explode(F.sequence(F.lit(1), "n")).alias("n")).drop("n"))
 
 
 def strong_collaborations(members: DataFrame, items: DataFrame, more_than: int = 2,
@@ -100,20 +127,21 @@ def strong_collaborations(members: DataFrame, items: DataFrame, more_than: int =
     Repeated credit rows multiply the pair count.  Rows are first collapsed to
     (item, member, multiplicity) so a pair's weight is the product of multiplicities:
     the same counts and means as joining raw rows, with fewer rows in the self-join.
-    The item join and the self-join share one partitioning on the item key.
+    No pair of a member can count more than the member's rows, each times the most rows that anyone has
+    in that item; members for whom that is too few are left out before pairs are made
+    (as in Apriori; Agrawal and Srikant, 1994).
     Columns: cast_a, cast_b, item_count, avg_score.
     """
-    mult = members.groupBy(item, member).agg(F.count(F.lit(1)).alias("_m"))
-    scored = mult.join(items.select(item, score), item)
-    a = scored.select(item, F.col(member).alias("cast_a"), F.col("_m").alias("_ma"), score)
-    b = scored.select(item, F.col(member).alias("cast_b"), F.col("_m").alias("_mb"))
-    pairs = a.join(b, item).filter(F.col("cast_a") < F.col("cast_b"))
-    w = F.col("_ma") * F.col("_mb")
+    scored = _counted(members, item, member).join(items.select(item, score), item)
+    repeated = scored.groupBy(item).agg(F.max("_m").alias("_most")).filter("_most > 1")
+    most = F.sum(F.col("_m") * F.coalesce("_most", F.lit(1)))
+    able = scored.join(repeated, item, "left").groupBy(member).agg(most.alias("_n")).filter(F.col("_n") > more_than)
+    pairs = _member_pairs(scored.join(able.select(member), member, "left_semi"), item, member)
     s = F.col(score).cast("double")
     agg = pairs.groupBy("cast_a", "cast_b").agg(
-        F.sum(w).alias("item_count"),
-        F.sum(F.when(s.isNotNull(), w * s)).alias("_sw"),
-        F.sum(F.when(s.isNotNull(), w)).alias("_w"))
+        F.sum("n").alias("item_count"),
+        F.sum(F.when(s.isNotNull(), F.col("n") * s)).alias("_sw"),
+        F.sum(F.when(s.isNotNull(), F.col("n"))).alias("_w"))
     return (agg.withColumn("avg_score", F.col("_sw") / F.col("_w"))
             .filter((F.col("item_count") > more_than) & (F.col("avg_score") > avg_above))
             .select("cast_a", "cast_b", F.col("item_count").cast("bigint"), "avg_score"))
