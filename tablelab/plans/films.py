@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions import scales
 from tablelab.functions.numbers import parse_number
-from tablelab.operators import reports, search
+from tablelab.operators import reports, search, search_index
 from tablelab.operators.relational import top_k
 from tablelab.session import work_path
 from tablelab.sources.catalog import describe_tables, publish_table
@@ -436,6 +436,12 @@ def search_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 _TOKENS_SQL = ("regexp_extract_all(translate(overview, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', "
                "'abcdefghijklmnopqrstuvwxyz'), '[a-z0-9\\x{80}-\\x{10FFFF}]+')")
 
+def overview_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the search index ``overview_index`` and list its terms with their films and tokens."""
+    terms = search_index.build_index(_films(spark, tables_dir), "film_id", "overview", "overview_index")
+    return terms.withColumnRenamed("n_docs", "n_films")
+
+
 BUILD_POSTINGS_SQL = f"""
 WITH t AS (SELECT film_id, {_TOKENS_SQL} AS toks FROM films WHERE overview IS NOT NULL)
 SELECT film_id, toks[i] AS term, CAST(i - 1 AS INTEGER) AS pos
@@ -447,6 +453,11 @@ SELECT COUNT(DISTINCT film_id) AS n_films FROM films
 WHERE overview IS NOT NULL AND list_contains({_TOKENS_SQL}, 'fight')
 """
 
+OVERVIEW_SEARCH_INDEX_SQL = f"""
+WITH p AS ({BUILD_POSTINGS_SQL})
+SELECT term, COUNT(DISTINCT film_id) AS n_films, COUNT(*) AS n_tokens FROM p GROUP BY term
+"""
+
 SEARCH_NEAR_SQL = f"""
 WITH p AS ({BUILD_POSTINGS_SQL})
 SELECT DISTINCT a.film_id FROM p a JOIN p b ON a.film_id = b.film_id

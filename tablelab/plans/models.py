@@ -3,6 +3,8 @@ reports: splits, scaling, classifiers, tuning, components and regression errors.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,12 +176,13 @@ def eeg_classifier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     add("linear", "least squares, intercept, rounded", linear_classifier(spark, tables_dir))
     add("forest", f"num_trees={FOREST_TREES}, max_depth={FOREST_DEPTH}", forest_classifier(spark, tables_dir))
     add("svm", f"kernel=rbf, c={RBF_C}, gamma={RBF_GAMMA:.6f}", rbf_svm(spark, tables_dir))
-    best_f = [r for r in _forest_grid(spark, tables_dir) if r["best"]][0]
+    with ThreadPoolExecutor(max_workers=2) as pool:  # both searches run many small jobs
+        searches = [pool.submit(search, spark, tables_dir) for search in (_forest_grid, _svm_grid)]
+        best_f, best_s = ([r for r in search.result() if r["best"]][0] for search in searches)
     rows = _split(spark, tables_dir)
     model = models.fit_forest(rows.filter("split = 'train'"), FEATURES, "y", best_f["num_trees"], best_f["max_depth"])
     add("tuned_forest", f"num_trees={best_f['num_trees']}, max_depth={best_f['max_depth']}",
         _scored(models.classify(model, rows, FEATURES)))
-    best_s = [r for r in _svm_grid(spark, tables_dir) if r["best"]][0]
     add("tuned_svm", f"kernel={best_s['kernel']}, c={best_s['c']}",
         _svm(spark, tables_dir, svm.Svm(best_s["c"], best_s["kernel"])))
     out = parts[0]

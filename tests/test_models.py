@@ -103,19 +103,20 @@ def test_county_cv_laws(spark, sf001):
         assert r.r2 == pytest.approx(1 - r.rse) and r.rmse >= r.mae
 
 
-def test_smaller_forests_within_a_larger_one(spark, sf0001):
-    """The whole forest predicts as the fitted model does, and its first tree as that tree."""
+def test_votes_of_smaller_forests_add_up(spark, sf0001):
+    """The smallest setting scores like a forest that is fitted by itself."""
     from tablelab.operators.ml import models as m
-    rows = _eeg(spark, sf0001)
-    x = rows[list(models.FEATURES)]
-    df = spark.createDataFrame(rows)
-    model = m.fit_forest(df, models.FEATURES, "y", 5, 6)
-    got = m.forest_predictions(m._forest_nodes(model), x.to_numpy(), (1, 5), (3, 6))
-    assert got.shape == (len(rows), 4)
-    want = m.classify(model, df, models.FEATURES).toPandas().set_index("sample_id").prediction
-    assert (got[:, 3] == want.loc[rows.sample_id].to_numpy()).all()
-    first = model.trees[0].transform(m.assemble(df, models.FEATURES)).toPandas().set_index("sample_id").prediction
-    assert (got[:, 1] == first.loc[rows.sample_id].to_numpy()).all()
+    df = spark.createDataFrame(_eeg(spark, sf0001)).selectExpr("*", "int(sample_id % 2) fold")
+    got = m.forest_grid_search(df, models.FEATURES, "y", (3, 8), (2, 5), 2)
+    assert [(r["num_trees"], r["max_depth"]) for r in got] == [(3, 2), (3, 5), (8, 2), (8, 5)]
+    assert all(0.5 < r["mean_validation_score"] <= 1 and r["mean_fit_seconds"] > 0 for r in got)
+    assert got[3]["mean_train_score"] > got[0]["mean_train_score"] and got[3]["mean_fit_seconds"] > got[1]["mean_fit_seconds"]
+    alone = []
+    for k in (0, 1):
+        model = m.fit_forest(df.filter(f"fold != {k}").repartition(1), models.FEATURES, "y", 3, 5)
+        held = m.classify(model, df.filter(f"fold = {k}"), models.FEATURES)
+        alone.append(held.selectExpr("avg(double(prediction = y))").first()[0])
+    assert got[1]["mean_validation_score"] == pytest.approx(sum(alone) / 2, abs=0.1)
 
 
 def test_grid_searches(spark, sf0001):
@@ -126,3 +127,15 @@ def test_grid_searches(spark, sf0001):
     s = models.svm_grid_search(spark, sf0001).collect()
     assert len(s) == 8 and sum(r.best for r in s) == 1
     assert all(0 <= r.mean_validation_score <= 1 and r.mean_fit_seconds > 0 for r in s)
+
+
+def test_classifier_report(spark, sf0001, monkeypatch):
+    """Plain and tuned classifiers on both splits; the searches go over few settings here."""
+    for name, value in {"FOLDS": 2, "GRID_TREES": (3, 6), "GRID_DEPTHS": (4,), "SVM_GRID": models.SVM_GRID[:2]}.items():
+        monkeypatch.setattr(models, name, value)
+    rows = models.eeg_classifier_report(spark, sf0001).collect()
+    assert {(r.model, r.split) for r in rows} == {(m, s) for m in ("linear", "forest", "svm", "tuned_forest", "tuned_svm")
+                                                  for s in ("train", "test")}
+    sizes = {r.split: r["count"] for r in models.split_train_test(spark, sf0001).groupBy("split").count().collect()}
+    assert all(r.n == sizes[r.split] and 0.3 < r.accuracy <= 1 for r in rows)
+    assert next(r.accuracy for r in rows if (r.model, r.split) == ("forest", "train")) > 0.9
