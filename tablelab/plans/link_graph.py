@@ -253,3 +253,9 @@ def sampled_path_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(n_sources, s.reachable_pairs, s.max_distance, avg)],
                                  "n_sources bigint, reachable_pairs bigint, diameter_lower_bound bigint, "
                                  "avg_path_length double")
+
+
+def link_closeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harmonic closeness of every vertex of the link graph over all sources, within a few percent."""
+    from tablelab.operators.graph.closeness import harmonic_closeness
+    return harmonic_closeness(_edges(spark, tables_dir))

@@ -75,3 +75,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class LatestState:
+    """The state of a loop, stored round by round; each round's files replace those of the one before."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._name, self._path = spark, name, None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """``df`` written and read back.  The frame returned last time can't be read any more."""
+        path = work_path(self._spark, self._name)
+        df.write.parquet(path)
+        if self._path:
+            old = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+            old.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        self._path = path
+        return self._spark.read.schema(df.schema).parquet(path)

@@ -1,3 +1,5 @@
+from collections import deque
+
 import pytest
 
 from tablelab.plans import link_graph
@@ -44,3 +46,29 @@ def test_leader_ties_go_to_lowest_id(spark):
     edges = spark.createDataFrame([(7, 5, 10), (6, 4, 10)], "src bigint, dst bigint, weight bigint")
     leaders = {r.c: r.v for r in degrees.degree_leaders(degrees.weighted_degrees(edges, 5)).collect()}
     assert leaders == {"i": 4, "o": 6, "t": 4}
+
+
+def test_closeness_within_a_tenth(spark, sf0001):
+    before, exact = {}, {}
+    for e in spark.read.parquet(f"{sf0001}/link_edges.parquet").select("src", "dst").distinct().collect():
+        before.setdefault(e.dst, set()).add(e.src)
+        before.setdefault(e.src, set())
+    for v in before:
+        steps, queue = {v: 0}, deque([v])
+        while queue:
+            at = queue.popleft()
+            for u in before[at] - steps.keys():
+                steps[u] = steps[at] + 1
+                queue.append(u)
+        exact[v] = sum(1 / d for d in steps.values() if d)
+    got = {r.vertex_id: r.closeness for r in link_graph.link_closeness(spark, sf0001).collect()}
+    assert got == {v: pytest.approx(c, rel=0.1, abs=0) for v, c in exact.items()}
+
+
+def test_closeness_of_loops_and_chains(spark):
+    from tablelab.operators.graph.closeness import harmonic_closeness
+    # A made-up chain with a repeated arc, a vertex with only a self-loop, and an arc without an end.
+    arcs = spark.createDataFrame([(1, 2), (1, 2), (2, 3), (3, 4), (9, 9), (5, None)], "src bigint, dst bigint")
+    got = {r.vertex_id: r.closeness for r in harmonic_closeness(arcs).collect()}
+    assert got == {1: 0, 2: 1, 3: 1.5, 4: pytest.approx(11 / 6), 9: 0}
+    assert harmonic_closeness(arcs.limit(0)).count() == 0
