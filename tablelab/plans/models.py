@@ -4,12 +4,15 @@ reports: splits, scaling, classifiers, tuning, components and regression errors.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import combinations
 
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.hashing import seeded_uniform
-from tablelab.operators.ml import models, svm
+from tablelab.operators.ml import components, models, store, svm
 from tablelab.operators.ml.sampling import split_train_test as split_rows
 from tablelab.operators.ml.sampling import standardize as zscore
 from tablelab.operators.ml.sampling import stratified_folds
@@ -201,6 +204,30 @@ def principal_component_scores(spark: SparkSession, tables_dir: str) -> DataFram
     return models.component_scores(_eeg(spark, tables_dir), "sample_id", FEATURES, 10)
 
 
+def sensor_interaction_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten principal components of the products of every two centred sensor features."""
+    rows = _eeg(spark, tables_dir)
+    means = rows.agg(*[F.avg(f) for f in FEATURES]).first()
+    centred = [F.col(f) - F.lit(m) for f, m in zip(FEATURES, means)]
+    products = F.array(*[a * b for a, b in combinations(centred, 2)])
+    return components.leading_components(rows.select(products.alias("products")), "products", 10)
+
+
+def sensor_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class and probability of every sensor sample by the forest fitted on the train rows, stored and read back."""
+    _, fitted = _forest(spark, tables_dir)
+    store.save_model(spark, fitted, "sensor_forest")
+    return score_samples(_eeg(spark, tables_dir), "sensor_forest")
+
+
+def score_samples(samples: DataFrame, name: str) -> DataFrame:
+    """``sample_id``, ``prediction`` (0 or 1) and ``probability`` of class 1 by the forest stored as ``name``."""
+    model = store.load_model(samples.sparkSession, name, RandomForestClassificationModel)
+    scored = model.transform(models.assemble(samples.select("sample_id", *FEATURES), FEATURES))
+    probability = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    return scored.select("sample_id", (probability > 0.5).cast("int").alias("prediction"), probability.alias("probability"))
+
+
 # ---------------------------------------------------------------- county regression
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,12 +265,5 @@ def county_income_regression_cv(spark: SparkSession, tables_dir: str) -> DataFra
     fold = F.floor(seeded_uniform(CV_SEED, F.col("census_id")) * CV_FOLDS).cast("int")
     rows = stored(rows.withColumn("log_pop", F.log10(F.col("total_pop").cast("double"))).withColumn("fold", fold),
                   "counties")
-    parts = []
-    for k in range(CV_FOLDS):
-        model = models.fit_least_squares(rows.filter(F.col("fold") != k), ["poverty", "log_pop"], "income_per_cap")
-        held = model.transform(models.assemble(rows.filter(F.col("fold") == k), ["poverty", "log_pop"]))
-        parts.append(models.regression_metrics(held, "income_per_cap", "prediction").withColumn("fold", F.lit(k)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("fold", F.col("n").cast("bigint"), "mae", "rmse", "rae", "rse", "r2")
+    return (models.cross_validated_regression(rows, ["poverty", "log_pop"], "income_per_cap", "fold", CV_FOLDS)
+            .select("fold", F.col("n").cast("bigint"), "mae", "rmse", "rae", "rse", "r2"))

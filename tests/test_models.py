@@ -139,3 +139,60 @@ def test_classifier_report(spark, sf0001, monkeypatch):
     sizes = {r.split: r["count"] for r in models.split_train_test(spark, sf0001).groupBy("split").count().collect()}
     assert all(r.n == sizes[r.split] and 0.3 < r.accuracy <= 1 for r in rows)
     assert next(r.accuracy for r in rows if (r.model, r.split) == ("forest", "train")) > 0.9
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_interaction_components_match_svd(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    x = _eeg(spark, tables)[list(models.FEATURES)].to_numpy()
+    x = x - x.mean(axis=0)
+    i, j = np.triu_indices(14, 1)
+    products = x[:, i] * x[:, j]
+    exact = np.linalg.svd(products - products.mean(axis=0), compute_uv=False)
+    got = models.sensor_interaction_components(spark, tables).orderBy("component").toPandas()
+    assert list(got.component) == list(range(1, 11))
+    assert np.allclose(got.singular_value, exact[:10], rtol=1e-3)
+    assert np.allclose(got.variance_ratio, exact[:10] ** 2 / (exact ** 2).sum(), rtol=1e-3)
+
+
+def test_components_of_odd_tables(spark):
+    from tablelab.operators.ml.components import leading_components
+    # Made-up rows: a null counts as the mean, a constant column has no part.
+    rows = spark.createDataFrame([([1.0, 5.0],), ([3.0, 5.0],), ([None, 5.0],)], "v array<double>")
+    got = [tuple(r) for r in leading_components(rows, "v").orderBy("component").collect()]
+    assert got == [(1, pytest.approx(2 ** 0.5), pytest.approx(1)), (2, pytest.approx(0, abs=1e-6), pytest.approx(0, abs=1e-9))]
+    assert leading_components(rows.limit(0), "v").count() == 0
+    assert [r.variance_ratio for r in leading_components(rows.limit(1), "v").collect()] == [None, None]
+
+
+def test_regression_folds_match_separate_fits(spark, sf001):
+    """Fits from added-up statistics against one fit per fold."""
+    from tablelab.operators.ml import models as m
+    rng = np.random.default_rng(4)
+    a, b = rng.normal(15, 5, 400), rng.normal(5, 0.6, 400)
+    y, fold = 30_000 - 400 * a + 900 * b + rng.normal(0, 2000, 400), rng.integers(0, 4, 400)
+    rows = spark.createDataFrame([tuple(map(float, r[:3])) + (int(r[3]),) for r in zip(a, b, y, fold)],
+                                 "a double, b double, y double, fold int")
+    got = {r.fold: r for r in m.cross_validated_regression(rows, ["a", "b"], "y", "fold", 5).collect()}
+    x = np.column_stack((np.ones(400), a, b))
+    for k in range(4):
+        w = np.linalg.lstsq(x[fold != k], y[fold != k], rcond=None)[0]
+        e, d = (y - x @ w)[fold == k], y[fold == k] - y[fold == k].mean()
+        assert got[k].n == (fold == k).sum()
+        assert tuple(got[k][2:]) == pytest.approx((np.abs(e).mean(), (e ** 2).mean() ** 0.5, np.abs(e).sum() / np.abs(d).sum(),
+                                                   (e ** 2).sum() / (d ** 2).sum(), 1 - (e ** 2).sum() / (d ** 2).sum()), rel=1e-6)
+    assert tuple(got[4]) == (4, 0, None, None, None, None, None)
+
+
+def test_stored_model_scores_again(spark, sf001):
+    first = models.sensor_model_scoring(spark, sf001).toPandas().set_index("sample_id").sort_index()
+    samples = spark.read.parquet(os.path.join(sf001, "eeg_readings.parquet"))
+    again = models.score_samples(samples.drop("y"), "sensor_forest").toPandas().set_index("sample_id").sort_index()
+    assert first.equals(again)
+    assert ((first.probability > 0.5) == (first.prediction == 1)).all() and first.probability.between(0, 1).all()
+    rows = _eeg(spark, sf001).set_index("sample_id").join(first).join(
+        models.split_train_test(spark, sf001).toPandas().set_index("sample_id"))
+    test = rows[rows.split == "test"]
+    assert (test.prediction == test.y).mean() > test.y.value_counts(normalize=True).max()
+    with pytest.raises(LookupError):
+        models.score_samples(samples, "never stored")
