@@ -57,15 +57,6 @@ def pair_members(pairs: DataFrame, a: str, b: str, out: str) -> DataFrame:
     return pairs.select(F.explode(F.array(F.col(a), F.col(b))).alias(out)).distinct()
 
 
-def stack_tagged(frames: dict[str, DataFrame], tag: str = "c") -> DataFrame:
-    """Bag union by position of several frames, each with a constant tag column."""
-    out = None
-    for name, frame in frames.items():
-        tagged = frame.withColumn(tag, F.lit(name))
-        out = tagged if out is None else out.unionByName(tagged)
-    return out
-
-
 def unpivot_columns(df: DataFrame, ids: Sequence[str], values: Sequence[str], name: str,
                     value: str) -> DataFrame:
     """Turn value columns into (name, value) rows, one per column and input row; nulls kept."""
@@ -111,3 +102,32 @@ def with_running_totals(df: DataFrame, key: Sequence[str], order: Sequence[str],
     return summed.join(offsets, ["_range", *key]).select(
         *df.columns, *[(F.col(f"_{v}_before") + F.col(f"_{v}_within")).alias(f"{v}_upto") for v in values],
         *[f"{v}_all" for v in values])
+
+
+def as_of_join(left: DataFrame, right: DataFrame, key: str, time: str, take: dict[str, str],
+               ties: Sequence[str] = ()) -> DataFrame:
+    """Every row of ``left`` with the latest row of ``right`` that has its ``key`` and isn't later.
+
+    Both sides have the columns ``key`` and ``time``; ``take`` maps columns of ``right`` to their new names.  An
+    equal time counts as not later.  Among rows of equal time the greatest ``ties`` win, nulls lowest.  The
+    taken values are null if there is no such row, and all come from one row.
+
+    Rows of both sides are spread by ranges of (key, time), so a key of any size is shared by many tasks.  The
+    last row of ``right`` in each range, one per range and key, is carried on to the ranges after it.
+    """
+    latest = F.struct(time, *ties)
+    known = (right.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
+             .select(F.col(key).alias("_key"), F.col(time).alias("_time"), F.lit(0).alias("_side"), latest.alias("_order"),
+                     F.struct(*[F.col(c).alias(name) for c, name in take.items()]).alias("_taken")))
+    asking = left.select(F.col(key).alias("_key"), F.col(time).alias("_time"), F.lit(1).alias("_side"), F.struct("*").alias("_row"))
+    order = ["_time", "_side", "_order"]
+    # The checkpoint fixes which rows a range holds, as it is read twice.
+    ranged = (known.unionByName(asking, allowMissingColumns=True).repartitionByRange("_key", *order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    earlier = Window.partitionBy("_key").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.filter("_key IS NOT NULL").groupBy("_range", "_key").agg(F.max_by("_taken", "_order").alias("_last"))
+               .select("_range", "_key", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")))
+    within = Window.partitionBy("_range", "_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    found = (ranged.withColumn("_taken", F.last("_taken", ignorenulls=True).over(within)).filter("_side = 1")
+             .join(carried, ["_range", "_key"], "left").withColumn("_taken", F.coalesce("_taken", "_carried")))
+    return found.select("_row.*", *[f"_taken.{name}" for name in take.values()])

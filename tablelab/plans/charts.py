@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablelab.functions import scales
 from tablelab.functions.numbers import flag_keywords, flag_threshold, parse_number
 from tablelab.operators import series
-from tablelab.operators.relational import latest_per_key, unpivot_columns
+from tablelab.operators.relational import as_of_join, latest_per_key, unpivot_columns
 from tablelab.sources.tables import read_table
 
 YEARS = (2013, 2014, 2015, 2016, 2017)
@@ -123,6 +123,23 @@ SELECT p.census_id, p.state, p.county, p.poverty, d.total_pop, d.income_per_cap
 FROM p LEFT JOIN d ON p.census_id = d.census_id
 """
 
+
+def county_report_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every poverty report with the county detail that was known when it was made."""
+    return as_of_join(read_table(spark, tables_dir, "county_poverty"), read_table(spark, tables_dir, "county_detail"),
+                      "census_id", "reported_at", {"reported_at": "detail_reported_at", "total_pop": "total_pop",
+                                                   "income_per_cap": "income_per_cap"}, ["total_pop", "income_per_cap"])
+
+
+COUNTY_REPORT_TIMELINE_SQL = """
+SELECT p.census_id, p.state, p.county, p.poverty, p.reported_at, d.reported_at AS detail_reported_at, d.total_pop,
+       d.income_per_cap
+FROM (SELECT *, ROW_NUMBER() OVER () AS report FROM county_poverty) p
+LEFT JOIN county_detail d ON d.census_id = p.census_id AND d.reported_at <= p.reported_at
+QUALIFY ROW_NUMBER() OVER (PARTITION BY report ORDER BY d.reported_at DESC NULLS LAST, d.total_pop DESC NULLS LAST,
+                           d.income_per_cap DESC NULLS LAST) = 1
+"""
+
 # Nine equal colour classes over 0..16 percent.
 POVERTY_ANCHORS = (0.0, 16.0)
 

@@ -10,10 +10,13 @@ from tablelab.functions.numbers import parse_number
 from tablelab.operators import reports, search, search_index
 from tablelab.operators.relational import top_k
 from tablelab.session import work_path
-from tablelab.sources.catalog import describe_tables, publish_table
+from tablelab.sources.catalog import describe_tables, publish_bucketed, publish_table
 from tablelab.sources.delimited import read_delimited, write_delimited
 from tablelab.sources.tables import read_table
 
+#: Credit rows of one bucket in tables that are stored by film.
+BUCKET_ROWS = 2_000_000
+
 
 def _films(spark, tables_dir):
     return read_table(spark, tables_dir, "films")
@@ -206,6 +209,17 @@ FROM film_credits c JOIN films f ON c.film_id = f.film_id
 """
 
 
+def bucketed_credit_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each credit row with its film's title and score, joined bucket by bucket from tables stored by film."""
+    films, credits = _films(spark, tables_dir).select("film_id", "title", "score"), _credits(spark, tables_dir)
+    buckets = max(1, -(-credits.count() // BUCKET_ROWS))
+    publish_bucketed(films, "films_by_film", "film_id", buckets)
+    publish_bucketed(credits, "credits_by_film", "film_id", buckets)
+    # The hint keeps both sides where they are at any size.
+    return reports.member_scores(spark.table("credits_by_film"), spark.table("films_by_film").hint("merge")) \
+        .select("film_id", "cast_id", "cast_name", "credit_order", "title", "score")
+
+
 def cooccurring_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair of credit rows on the same film, lower cast id first."""
     return reports.cooccurring_pairs(_credits(spark, tables_dir))

@@ -26,8 +26,7 @@ def publish_table(df: DataFrame, name: str, cluster_by: Sequence[str], rows_per_
     the old snapshot aren't cut off.  Old snapshots stay until their folders are removed.
     """
     spark = df.sparkSession
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    location = f"{warehouse}/{name}/snapshot-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    location = _snapshot(spark, name)
     clustered(df, cluster_by, rows_per_file).write.mode("errorifexists").parquet(location)
     if spark.catalog.tableExists(name) and spark.table(name).schema == df.schema:
         # One change of the catalog, so that the table is there all the time.
@@ -39,6 +38,23 @@ def publish_table(df: DataFrame, name: str, cluster_by: Sequence[str], rows_per_
     return location
 
 
+def publish_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> None:
+    """Replace the table ``name`` with ``df`` in ``buckets`` sorted buckets of ``key``.
+
+    Tables with equally many buckets of one key join on it without a shuffle, as equal keys lie in buckets of the
+    same number.  A bucket is read by one task, so a key that holds much of a table is better joined with a shuffle.
+    """
+    location = _snapshot(df.sparkSession, name)
+    (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+     .option("path", location).mode("overwrite").saveAsTable(name))
+
+
+def _snapshot(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the warehouse for one version of a table."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/{name}/snapshot-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+
+
 def clustered(df: DataFrame, by: Sequence[str], rows_per_file: int) -> DataFrame:
     """``df`` in partitions that each hold one range of every column in ``by``, for about ``rows_per_file`` rows.
 

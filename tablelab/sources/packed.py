@@ -1,19 +1,24 @@
 """Fixed-width binary records (e.g. big-endian int32 edge pairs) read in parallel.
 
-Files are listed without reading them, split into record-aligned byte ranges, and the
-ranges are spread over tasks; each task reads its ranges and decodes them with NumPy
-into Arrow batches.  A file whose length is not a whole number of records fails the job
-before any data is read.
+Files are listed without reading them and split into record-aligned byte ranges, one per task, which
+decodes its range with NumPy into an Arrow batch.  A file whose length is not a whole number of
+records fails the job before any data is read.
+
+``PackedRecords`` is a data source, so that SQL reads such files too:
+
+    spark.dataSource.register(PackedRecords)
+    spark.sql("CREATE TEMPORARY VIEW edges USING packed_records OPTIONS (path '...', fields 'src,dst')")
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 _SPARK_TYPES = {"i4": "bigint", "i8": "bigint", "f4": "float", "f8": "double"}
 _ARROW_TYPES = {"i4": pa.int64(), "i8": pa.int64(), "f4": pa.float32(), "f8": pa.float64()}
@@ -30,6 +35,70 @@ def filesystem_path(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+@dataclass
+class ByteRange(InputPartition):
+    """Whole records of one file."""
+
+    path: str
+    offset: int
+    size: int
+
+
+class PackedRecords(DataSource):
+    """Packed binary records as the data source ``packed_records``.
+
+    Options: ``path`` of a file or folder; ``fields`` and ``kinds``, separated by commas (a kind is i4, i8, f4 or f8, by
+    default i4); ``byteorder``, ``>`` by default; ``chunk_records`` per task.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "packed_records"
+
+    def _record(self) -> list[tuple[str, str]]:
+        fields = [f.strip() for f in self.options["fields"].split(",")]
+        kinds = [k.strip() for k in self.options.get("kinds", ",".join(["i4"] * len(fields))).split(",")]
+        return list(zip(fields, kinds, strict=True))
+
+    def schema(self) -> str:
+        return ", ".join(f"`{f}` {_SPARK_TYPES[k]}" for f, k in self._record())
+
+    def reader(self, schema) -> PackedReader:
+        return PackedReader(self.options["path"], self._record(), self.options.get("byteorder", ">"),
+                            int(self.options.get("chunk_records", 1 << 20)))
+
+
+class PackedReader(DataSourceReader):
+    """Plans ranges of whole records and decodes them."""
+
+    def __init__(self, path: str, record: list[tuple[str, str]], byteorder: str, chunk_records: int):
+        self.path, self.record, self.chunk_records = path, record, chunk_records
+        self.dtype = np.dtype([(f, byteorder + k) for f, k in record])
+
+    def partitions(self) -> list[ByteRange]:
+        from pyarrow import fs
+        filesystem, path = filesystem_path(self.path)
+        found = filesystem.get_file_info(path)
+        files = [found] if found.is_file else filesystem.get_file_info(fs.FileSelector(path, recursive=True))
+        size, ranges = self.dtype.itemsize, []
+        for file in files:
+            if file.is_file and not file.base_name.startswith(("_", ".")):
+                if file.size % size:
+                    raise ValueError(f"{file.path} holds a partial record: {file.size} bytes is not a multiple of {size}")
+                step = size * self.chunk_records
+                ranges += [ByteRange(file.path, at, min(step, file.size - at)) for at in range(0, file.size, step)]
+        # An empty folder still needs a task.
+        return ranges or [ByteRange(path, 0, 0)]
+
+    def read(self, partition: ByteRange) -> Iterator[pa.RecordBatch]:
+        if partition.size:
+            filesystem, _ = filesystem_path(self.path)
+            with filesystem.open_input_file(partition.path) as file:
+                records = np.frombuffer(file.read_at(partition.size, partition.offset), dtype=self.dtype)
+            arrays = [pa.array(records[f].astype(_ARROW_TYPES[k].to_pandas_dtype()), type=_ARROW_TYPES[k]) for f, k in self.record]
+            yield pa.RecordBatch.from_arrays(arrays, names=[f for f, _ in self.record])
+
+
 def read_packed_records(spark: SparkSession, path: str, fields: Sequence[str], byteorder: str = ">",
                         kinds: Sequence[str] | None = None, chunk_records: int = 1 << 20) -> DataFrame:
     """Decode files of packed records under ``path`` into rows.
@@ -39,30 +108,9 @@ def read_packed_records(spark: SparkSession, path: str, fields: Sequence[str], b
     int32 fields come back as bigint.  Row order is not meaningful.
     """
     kinds = list(kinds or ["i4"] * len(fields))
-    dtype = np.dtype([(f, byteorder + k) for f, k in zip(fields, kinds)])
-    size = dtype.itemsize
-    files = spark.read.format("binaryFile").load(path).select("path", "length")
-    bad = files.filter(F.col("length") % size != 0).limit(1).collect()
-    if bad:
-        raise ValueError(f"{bad[0].path} holds a partial record: {bad[0].length} bytes is not a multiple of {size}")
-    step = size * chunk_records
-    ranges = files.filter(F.col("length") > 0).select(
-        "path", "length", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(step).cast("bigint")))
-        .alias("offset"))
-    ranges = ranges.withColumn("size", F.least(F.lit(step).cast("bigint"), F.col("length") - F.col("offset")))
-    ranges = ranges.repartition(spark.sparkContext.defaultParallelism)
-    schema = ", ".join(f"{f} {_SPARK_TYPES[k]}" for f, k in zip(fields, kinds))
-    arrow_types = [_ARROW_TYPES[k] for k in kinds]
-
-    def decode(batches):
-        for batch in batches:
-            cols = batch.to_pydict()
-            for uri, offset, nbytes in zip(cols["path"], cols["offset"], cols["size"]):
-                filesystem, p = filesystem_path(uri)
-                with filesystem.open_input_file(p) as fh:
-                    raw = fh.read_at(nbytes, offset)
-                recs = np.frombuffer(raw, dtype=dtype)
-                arrays = [pa.array(recs[f].astype(t.to_pandas_dtype()), type=t) for f, t in zip(fields, arrow_types)]
-                yield pa.RecordBatch.from_arrays(arrays, names=list(fields))
-
-    return ranges.select("path", "offset", "size").mapInArrow(decode, schema)
+    # Partial records fail here already, not only when rows are read.
+    PackedReader(path, list(zip(fields, kinds, strict=True)), byteorder, chunk_records).partitions()
+    spark.dataSource.register(PackedRecords)
+    return (spark.read.format("packed_records").option("fields", ",".join(fields))
+            .option("kinds", ",".join(kinds)).option("byteorder", byteorder)
+            .option("chunk_records", chunk_records).load(path))
