@@ -9,6 +9,7 @@ recall that the sample's own neighbours reach.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from tablelab.llm.vectors import matrix, usable
 from tablelab.operators.relational import first_n_per_key
 
-#: Rows of one part that meet one group of queries in a task.
-BLOCK_ROWS = 16_384
-BLOCK_QUERIES = 2_048
+#: Rows of one part that a task holds while queries pass by.
+BLOCK_ROWS = 65_536
+#: Parts of a small table; larger ones get more, as far as the sample can tell them apart.
+LEAST_PARTS = 16
 
 
 def nearest(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
@@ -130,38 +132,61 @@ def fit_router(rows: np.ndarray, parts: int = 16, k: int = 10, recall: float = 0
     return router
 
 
-def _search(k: int):
-    """Compare one block of queries with one block of rows; each query's ``k`` nearest remain."""
-    def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(queries) and len(rows):
-            ids, at = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-            vectors = matrix(rows["vector"].iloc[at])
-            squares = (vectors ** 2).sum(axis=1)
-            for query_id, q in zip(queries["query_id"], matrix(queries["vector"])):
-                rough = squares - 2 * vectors @ q
-                rough[ids == query_id] = np.inf
-                some = min(k, len(ids)) - 1
-                # Rounding may reorder near ties, so all within it are measured exactly.
-                limit = np.partition(rough, some)[some] + 1e-9 * (1 + squares.max() + q @ q)
-                close = np.flatnonzero((rough <= limit) & (ids != query_id))
-                exact = np.sqrt(((vectors[close] - q) ** 2).sum(axis=1))
-                best = np.lexsort((ids[close], exact))[:k]
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[close][best], "score": exact[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+class Block:
+    """Rows of one part, ready to be searched."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors = ids, vectors
+        self.squares = (vectors ** 2).sum(axis=1)
+        self.repeats = len(np.unique(ids)) < len(ids)
+
+    def nearest(self, query_id: int, q: np.ndarray, k: int) -> pd.DataFrame:
+        """The ``k`` nearest ids but the query's own, each by its nearest vector."""
+        rough = self.squares - 2 * self.vectors @ q
+        others = self.ids != query_id
+        rough[~others] = np.inf
+        some = min(k, len(rough)) - 1
+        # Rounding may reorder near ties, so all within it are measured exactly.
+        limit = np.inf if self.repeats else np.partition(rough, some)[some] + 1e-9 * (1 + self.squares.max() + q @ q)
+        close = np.flatnonzero((rough <= limit) & others)
+        exact = np.sqrt(((self.vectors[close] - q) ** 2).sum(axis=1))
+        order = np.lexsort((self.ids[close], exact))
+        ids, exact = self.ids[close][order], exact[order]
+        if self.repeats:
+            first = np.sort(np.unique(ids, return_index=True)[1])
+            ids, exact = ids[first], exact[first]
+        return pd.DataFrame({"query_id": query_id, "vec_id": ids[:k], "score": exact[:k]})
+
+
+def _search(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Task function over blocks that follow each other, the rows of each before its queries."""
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, ids, vectors, block = None, [], [], None
+        for batch in batches:
+            for (*key, asks), rows in batch.groupby(["part", "row_block", "asks"]):  # in the order of the rows
+                if key != current:
+                    current, ids, vectors, block = key, [], [], None
+                if not asks:
+                    ids.append(rows["vec_id"].to_numpy())
+                    vectors.append(matrix(rows["vector"]))
+                elif ids:
+                    block = block or Block(np.concatenate(ids), np.concatenate(vectors))
+                    yield pd.concat([block.nearest(i, q, k) for i, q in zip(rows["vec_id"], matrix(rows["vector"]))])
 
     return search
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, parts: int = 16, recall: float = 0.97,
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, parts: int | None = None, recall: float = 0.97,
                        sample_rows: int = 8192) -> DataFrame:
     """The ``k`` nearest found rows of each query row by Euclidean distance: query_id, rank, vec_id, score.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` selects the queries among them.
-    The index is fitted on at most ``sample_rows`` rows and files all of them.  Parts are
-    searched in blocks of rows and of queries, so a part that holds many copies is spread over
-    tasks.  Ties go to the smaller id.  Rows with null, zero, or non-finite vectors, with a null
-    id, or of another length than most, take no part; a repeated id counts once.  A query
+    The index is fitted on at most ``sample_rows`` rows and files all of them.  A part is cut into
+    blocks of rows, so one that holds many copies is spread over tasks.  Rows are sent to their block once,
+    and queries pass by in batches.  ``parts`` grows with the rows unless it is given.
+
+    Ties go to the smaller id.  Rows with null, zero, or non-finite vectors, with a null id, or of another length than
+    most, take no part.  A repeated id is found once, by its nearest vector, and asks with its smallest one.  A query
     visits further parts if those it would visit hold fewer than ``k`` other rows.
     """
     rows = vectors.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull()) \
@@ -169,8 +194,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, parts:
     total, size = rows.agg(F.count(F.lit(1)), F.mode(F.size("vector"))).first()
     rows = rows.filter(F.size("vector") == (size or 0))
     share = min(1.0, sample_rows / max(1, total))
-    drawn = F.pmod(F.xxhash64("vec_id", F.lit("fit")), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = rows.filter(drawn).limit(sample_rows).toPandas().sort_values("vec_id")
+    draw = F.pmod(F.xxhash64("vec_id", F.lit("fit")), F.lit(1 << 30))
+    sample = (rows.withColumn("draw", draw).filter(F.col("draw") < int(share * (1 << 30)))
+              .orderBy("draw", "vec_id", "vector").limit(sample_rows).toPandas().sort_values("vec_id", kind="stable"))
+    parts = parts or max(LEAST_PARTS, total // BLOCK_ROWS)
     router = fit_router(matrix(sample["vector"]), parts, k, recall) if len(sample) else Router(np.zeros((size or 1, 1)), np.zeros(1))
     parts = len(router.bias)
 
@@ -179,24 +206,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, parts:
         return pd.Series(list(router.ranked(matrix(vector)).astype(np.int32)))
 
     filed = rows.withColumn("ranked", ranked("vector")).withColumn("part", F.col("ranked")[0])
-    counts = {r["part"]: r for r in filed.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("q")).collect()}
-    held = [counts[p]["n"] if p in counts else 0 for p in range(parts)]
-    asked = sum(c["q"] for c in counts.values())
+    counts = dict(filed.groupBy("part").count().collect())
+    held = [counts.get(p, 0) for p in range(parts)]
     row_blocks = F.array(*[F.lit(n // BLOCK_ROWS + 1) for n in held])
-    query_blocks = F.lit(asked // BLOCK_QUERIES + 1)
 
     sizes = F.array(*[F.lit(n) for n in held])
     within = lambda n: F.aggregate(F.slice("ranked", 1, n), F.lit(0).cast("bigint"), lambda s, p: s + F.get(sizes, p))
     enough = F.filter(F.sequence(F.lit(router.probes), F.lit(parts)), lambda n: (within(n) > k) | (n == parts))
-    queries = (filed.filter("asks").dropDuplicates(["vec_id"])
-               .select(F.col("vec_id").alias("query_id"), "vector", F.pmod(F.xxhash64("vec_id"), query_blocks).alias("query_block"),
-                       F.explode(F.slice("ranked", 1, enough[0])).alias("part"))
+    queries = (filed.filter("asks").groupBy("vec_id").agg(F.min(F.struct("vector", "ranked")).alias("q")).select("vec_id", "q.*")
+               .select("vec_id", "vector", F.explode(F.slice("ranked", 1, enough[0])).alias("part"))
                .withColumn("row_block", F.explode(F.sequence(F.lit(0), F.get(row_blocks, F.col("part")) - 1))))
-    candidates = (filed.select("vec_id", "vector", "part",
-                               F.pmod(F.xxhash64("vec_id"), F.get(row_blocks, F.col("part"))).cast("int").alias("row_block"))
-                  .withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("bigint"), query_blocks.cast("bigint") - 1))))
-    key = ["part", "row_block", "query_block"]
-    found = (queries.groupBy(*key).cogroup(candidates.groupBy(*key))
-             .applyInPandas(_search(k), "query_id bigint, vec_id bigint, score double"))
+    candidates = filed.select("vec_id", "vector", "part",
+                              F.pmod(F.xxhash64("vec_id"), F.get(row_blocks, F.col("part"))).cast("int").alias("row_block"))
+    blocks = (candidates.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True)))
+              .repartition("part", "row_block").sortWithinPartitions("part", "row_block", "asks"))
+    found = blocks.mapInPandas(_search(k), "query_id bigint, vec_id bigint, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))  # a repeated id may lie in several parts
     return (first_n_per_key(found, ["query_id"], [F.col("score"), F.col("vec_id")], k)
             .select("query_id", "rank", "vec_id", "score"))

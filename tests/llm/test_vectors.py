@@ -40,6 +40,23 @@ def test_neighbours_reach_the_recall(spark):
     assert set(got) == set(range(0, len(x), 20)) and hits >= 0.9 * 10 * len(got)
 
 
+def test_repeated_ids_in_small_blocks(spark, monkeypatch):
+    """Ids with several made-up vectors are found once, by the nearest, in parts of many blocks."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
+    x = made_up_vectors(600)
+    ids = np.arange(600) % 450
+    rows = spark.createDataFrame([(int(i), v.tolist(), 1, 1, 2) for i, v in zip(ids, x)], VECTORS)
+    got = {}
+    for r in neighbours.nearest_neighbours(rows, F.col("vec_id") % 20 == 0, parts=4, recall=1.0).collect():
+        got.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    assert set(got) == set(range(0, 450, 20))
+    for q, found in got.items():
+        start = min(x[ids == q].tolist())
+        nearest = sorted((min(np.sqrt(((x[ids == i] - start) ** 2).sum(axis=1))), i) for i in range(450) if i != q)[:10]
+        assert len({v for _, v in found}) == 10
+        assert np.allclose(sorted(found), nearest)
+
+
 def test_few_or_no_candidates(spark):
     some = frame(spark, made_up_vectors(6))
     got = neighbours.nearest_neighbours(some, F.col("vec_id") == 0).collect()
