@@ -109,8 +109,13 @@ def test_svm_reaches_the_minimum(spark):
     rows = spark.createDataFrame([(float(a), float(b), int(c)) for (a, b), c in zip(x, y)], "a double, b double, y int")
     (w,), _ = svm.fit_svms(rows, ["a", "b"], "y", [svm.Svm(1.0, "linear")], gamma=1.0)
     s, x1 = 2 * y - 1, np.column_stack((x, np.ones(200)))
-    slope = np.append(w[:2], 0) - 2 * (s * np.maximum(0, 1 - s * (x1 @ w))) @ x1
-    assert np.abs(slope).max() < 1e-3
+
+    def loss(v):
+        return (v[:, :2] ** 2).sum(axis=1) / 2 + np.maximum(0, 1 - s * (v @ x1.T)).sum(axis=1)
+
+    # The hinge loss is convex, so if any weights were clearly better, so would be some close by in their direction.
+    steps = rng.normal(size=(40_000, 3)) * 10 ** rng.uniform(-3, 0.5, size=(40_000, 1))
+    assert loss(w + steps).min() >= 0.999 * loss(w[None])[0]
 
 
 def test_a_failed_publication_leaves_the_table(spark):
