@@ -25,9 +25,14 @@ PAGE_SCHEMA = ("request_id bigint, seed_film_id bigint, page int, fetched_at tim
                "results array<struct<id:bigint,title:string,popularity:double>>")
 
 
-def _stream(spark: SparkSession, source: str, schema: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(source))
+#: Bytes of arrived files that a batch takes, so that many small files don't each cost a batch.
+BATCH_BYTES = 256 * 1024 * 1024
+
+
+def _stream(spark: SparkSession, source: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """Arriving files, in batches of ``files_per_batch`` files or, if that is None, of ``BATCH_BYTES``."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).option("recursiveFileLookup", "true").parquet(source)
 
 
 def _run(df: DataFrame, checkpoint: str, mode: str, handler: Callable[[DataFrame, int], None]) -> None:
@@ -105,7 +110,7 @@ def _upsert(result: str, key: list[str], order: tuple[str, ...]):
 
 
 def run_county_upsert(spark: SparkSession, source: str, checkpoint: str, result: str,
-                      files_per_batch: int = 1) -> None:
+                      files_per_batch: int | None = None) -> None:
     """Merge each batch of poverty reports into the table of latest reports per county.
 
     For the counties in a batch, the stored report and the batch's reports compete; the
@@ -124,7 +129,7 @@ def read_county_table(spark: SparkSession, result: str) -> DataFrame:
 # ---------------------------------------------------------------- result page ingest
 
 def run_result_pages_ingest(spark: SparkSession, source: str, checkpoint: str, results: str, ledger: str,
-                            files_per_batch: int = 1) -> None:
+                            files_per_batch: int | None = None) -> None:
     """Append flattened result pages, each request once even when delivered again.
 
     A ledger of ingested request ids ('failed' for pages with null results, else 'ok')

@@ -1,5 +1,6 @@
 """Change tables of streaming jobs on made-up batches."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablelab.streaming import jobs, tables
@@ -30,3 +31,19 @@ def test_late_reports_never_win(spark, tmp_path):
         rows.coalesce(1).write.mode("append").parquet(source)
         jobs.run_county_upsert(spark, source, state, table)
     assert [r.poverty for r in jobs.read_county_table(spark, table).collect()] == [7.0]
+
+
+@pytest.mark.parametrize("run, columns, key", [
+    (jobs.run_result_pages_ingest, "id AS request_id, id AS seed_film_id, 1 AS page, TIMESTAMP_NTZ '2024-01-01 00:00:00' AS fetched_at, "
+                                   "array(named_struct('id', id, 'title', 'A', 'popularity', 1D)) AS results", "request_id"),
+], ids=["pages"])
+def test_small_files_share_a_batch(spark, tmp_path, run, columns, key):
+    """Twelve small files of made-up rows arrive at once and are taken together, unless a number of files is asked for."""
+    source = f"{tmp_path}/in"
+    spark.range(0, 12, 1, 12).selectExpr(f"inline(array(struct({columns})))").write.parquet(source)
+    for files, batches in ((None, 1), (6, 2)):
+        paths = [f"{tmp_path}/{name}{batches}" for name in ("state", "table", "ledger")]
+        run(spark, source, *(paths if run is jobs.run_result_pages_ingest else paths[:2]), files_per_batch=files)
+        rows = tables.read_changes(spark, paths[1])
+        assert rows.select(tables.BATCH).distinct().count() == batches
+        assert rows.select(key).distinct().count() == (24 if run is jobs.run_degree_balance else 12)
