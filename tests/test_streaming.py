@@ -36,7 +36,8 @@ def test_late_reports_never_win(spark, tmp_path):
 @pytest.mark.parametrize("run, columns, key", [
     (jobs.run_result_pages_ingest, "id AS request_id, id AS seed_film_id, 1 AS page, TIMESTAMP_NTZ '2024-01-01 00:00:00' AS fetched_at, "
                                    "array(named_struct('id', id, 'title', 'A', 'popularity', 1D)) AS results", "request_id"),
-], ids=["pages"])
+    (jobs.run_degree_balance, "id AS src, id + 100 AS dst, 1L AS weight", "vertex_id"),
+], ids=["pages", "balance"])
 def test_small_files_share_a_batch(spark, tmp_path, run, columns, key):
     """Twelve small files of made-up rows arrive at once and are taken together, unless a number of files is asked for."""
     source = f"{tmp_path}/in"
