@@ -77,7 +77,7 @@ def read_degree_balance_histogram(spark: SparkSession, result: str) -> DataFrame
 # ---------------------------------------------------------------- n-gram ratio ranking
 
 def run_ngram_sums(spark: SparkSession, source: str, checkpoint: str, result: str, min_occurrences: int = 400,
-                   min_books: int = 15, files_per_batch: int = 1) -> None:
+                   min_books: int = 15, files_per_batch: int | None = None) -> None:
     """Keep per-trigram sums of occurrences and books over well-attested rows."""
     rows = _stream(spark, source, NGRAM_SCHEMA, files_per_batch)
     kept = rows.filter((F.col("occurrences") >= min_occurrences) & (F.col("books") >= min_books))
