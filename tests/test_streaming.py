@@ -38,7 +38,8 @@ def test_late_reports_never_win(spark, tmp_path):
                                    "array(named_struct('id', id, 'title', 'A', 'popularity', 1D)) AS results", "request_id"),
     (jobs.run_degree_balance, "id AS src, id + 100 AS dst, 1L AS weight", "vertex_id"),
     (jobs.run_ngram_sums, "concat('a b ', id) AS trigram, 2000 AS yr, 500L AS occurrences, 20L AS books, 0 AS shard", "trigram"),
-], ids=["pages", "balance", "ngrams"])
+    (jobs.run_weighted_in_degree, "id AS src, id AS dst, 1L AS weight", "vertex_id"),
+], ids=["pages", "balance", "ngrams", "weight"])
 def test_small_files_share_a_batch(spark, tmp_path, run, columns, key):
     """Twelve small files of made-up rows arrive at once and are taken together, unless a number of files is asked for."""
     source = f"{tmp_path}/in"
