@@ -8,8 +8,9 @@ the scores follow exactly
     r'(v) = (1 - d) / N + sum over arcs u -> v of d * r(u) / outdeg(u)
 
 Only vertices with outgoing arcs carry rank into the next iteration, so the loop state is
-one row per source vertex; the full score table is formed only when asked for, by joining
-the last contributions onto ``spark.range(N)``.  Arcs are collapsed to (src, dst, share),
+one row per source vertex, and the loop follows only the arcs between sources.  The full score table
+is formed only when asked for: one more step over all arcs, from the ranks before the last
+iteration, joined onto ``spark.range(N)``.  Arcs are collapsed to (src, dst, share),
 partitioned on src and checkpointed once, so each iteration shuffles only contributions.
 With ``state_dir`` the rank state is written every ``checkpoint_every`` iterations, in a
 subfolder named by a fingerprint of the arcs and the damping, and a rerun over the same graph
@@ -40,10 +41,10 @@ def _prepare(edges: DataFrame, src: str, dst: str) -> tuple[DataFrame, int]:
 
 
 def _last_saved(spark, state_dir: str, upto: int) -> int | None:
-    """The latest iteration <= upto whose contributions were fully written, if any."""
+    """The latest iteration <= upto whose ranks were fully written, if any."""
     from pyspark.errors import AnalysisException
     try:
-        saved = spark.read.parquet(f"{state_dir}/contrib")
+        saved = spark.read.parquet(f"{state_dir}/ranks")
     except AnalysisException:
         return None
     last = saved.filter(F.col("iteration") <= upto).agg(F.max("iteration").alias("i")).first().i
@@ -63,9 +64,11 @@ class PageRankRun:
         self.state_dir = state_dir and f"{state_dir.rstrip('/')}/{self._fingerprint()}"
         self.checkpoint_every = checkpoint_every
         self.sources = self.arcs.select(F.col("src").alias("v")).distinct().checkpoint()
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.inner = (self.arcs.join(self.sources.withColumnRenamed("v", "dst"), "dst", "left_semi")
+                      .select("src", "dst", "share").repartition(parts, "src").checkpoint())
         self.iteration = 0
-        self._cached = []
-        self.contrib = None
+        self.before = None  # the ranks that the last iteration started from
         self.ranks = self.sources.withColumn("r", F.lit(1.0 / self.n if self.n else 0.0))
 
     def _fingerprint(self) -> str:
@@ -74,38 +77,36 @@ class PageRankRun:
                               F.sum(F.xxhash64("src", "dst", "share").cast("decimal(38,0)")).alias("h")).first()
         return f"{total.n}-{total.h or 0}-{self.damping}"
 
+    def _received(self, arcs: DataFrame, ranks: DataFrame) -> DataFrame:
+        """What every target of ``arcs`` receives from ``ranks``: v, c."""
+        return (arcs.join(ranks.withColumnRenamed("v", "src"), "src").groupBy(F.col("dst").alias("v"))
+                .agg((F.sum(F.col("share") * F.col("r")) * F.lit(self.damping)).alias("c")))
+
     def _step(self) -> None:
-        contrib = (self.arcs.join(self.ranks, self.arcs.src == self.ranks.v)
-                   .groupBy(F.col("dst").alias("v"))
-                   .agg((F.sum(F.col("share") * F.col("r")) * F.lit(self.damping)).alias("c")))
+        ranks = (self.sources.join(self._received(self.inner, self.ranks), "v", "left")
+                 .select("v", (F.lit(self.base) + F.coalesce("c", F.lit(0.0))).alias("r")))
         self.iteration += 1
         # Cached every iteration; lineage is cut with a reliable checkpoint every few.
         cut = self.iteration % self.checkpoint_every == 0
-        self.contrib = contrib.checkpoint() if cut else contrib.persist()
-        ranks = (self.sources.join(self.contrib, "v", "left")
-                 .select("v", (F.lit(self.base) + F.coalesce("c", F.lit(0.0))).alias("r")))
         ranks = ranks.checkpoint() if cut else ranks.persist()
         if not cut:
             ranks.count()
-        for old in self._cached:
-            old.unpersist()
-        self._cached = [self.contrib, ranks]
-        self.ranks = ranks
-        if self.state_dir and self.iteration % self.checkpoint_every == 0:
+        if self.before is not None:
+            self.before.unpersist()
+        self.before, self.ranks = self.ranks, ranks
+        if self.state_dir and cut:
             # One partition per saved iteration; a rerun overwrites only its own partition.
-            (self.contrib.withColumn("iteration", F.lit(self.iteration)).write
-             .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("iteration").parquet(f"{self.state_dir}/contrib"))
+            (self.ranks.join(self.before.withColumnRenamed("r", "before"), "v").withColumn("iteration", F.lit(self.iteration))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("iteration").parquet(f"{self.state_dir}/ranks"))
 
     def _resume(self, upto: int) -> None:
         if not self.state_dir:
             return
         last = _last_saved(self.spark, self.state_dir, upto)
         if last is not None and last > self.iteration:
-            self.contrib = (self.spark.read.parquet(f"{self.state_dir}/contrib")
-                            .filter(F.col("iteration") == last).select("v", "c")).checkpoint()
-            self.ranks = (self.sources.join(self.contrib, "v", "left")
-                          .select("v", (F.lit(self.base) + F.coalesce("c", F.lit(0.0))).alias("r"))).checkpoint()
+            saved = self.spark.read.parquet(f"{self.state_dir}/ranks").filter(F.col("iteration") == last).checkpoint()
+            self.ranks, self.before = saved.select("v", "r"), saved.select("v", F.col("before").alias("r"))
             self.iteration = last
 
     def run_to(self, iterations: int) -> None:
@@ -116,9 +117,10 @@ class PageRankRun:
     def scores(self) -> DataFrame:
         """Scores of every id 0..N-1 after the current iteration: (vertex_id, score)."""
         verts = self.spark.range(self.n).withColumnRenamed("id", "vertex_id")
-        if self.contrib is None:
+        if self.before is None:
             return verts.withColumn("score", F.lit(1.0 / self.n))
-        return (verts.join(self.contrib, verts.vertex_id == self.contrib.v, "left")
+        received = self._received(self.arcs, self.before).withColumnRenamed("v", "vertex_id")
+        return (verts.join(received, "vertex_id", "left")
                 .select("vertex_id", (F.lit(self.base) + F.coalesce("c", F.lit(0.0))).alias("score")))
 
 

@@ -72,3 +72,17 @@ def test_closeness_of_loops_and_chains(spark):
     got = {r.vertex_id: r.closeness for r in harmonic_closeness(arcs).collect()}
     assert got == {1: 0, 2: 1, 3: 1.5, 4: pytest.approx(11 / 6), 9: 0}
     assert harmonic_closeness(arcs.limit(0)).count() == 0
+
+
+def test_pagerank_loops_over_arcs_between_sources_only(spark):
+    """Arcs to made-up dead ends count in the scores, but aren't followed in every iteration."""
+    from tablelab.operators.graph.rank import PageRankRun
+    edges = spark.createDataFrame([(0, 1), (1, 0), (0, 2), (0, 3), (1, 4)], "src bigint, dst bigint")
+    run = PageRankRun(edges)
+    run.run_to(7)
+    assert sorted((r.src, r.dst) for r in run.inner.collect()) == [(0, 1), (1, 0)]
+    want = [0.2] * 5
+    for _ in range(7):
+        a, b = 0.85 * want[0] / 3, 0.85 * want[1] / 2
+        want = [0.03 + c for c in (b, a, a, a, b)]
+    assert [r.score for r in run.scores().orderBy("vertex_id").collect()] == pytest.approx(want)
