@@ -19,7 +19,7 @@ _REGISTER = "name string, saved_at double, path string"
 
 
 def save_model(spark: SparkSession, model: Any, name: str) -> str:
-    """Store a fitted MLlib model as ``name`` in place of an earlier one; returns its folder."""
+    """Store a fitted model, which has a method ``save``, as ``name`` in place of an earlier one; returns its folder."""
     path = state_path(spark, f"models/{name}-{uuid.uuid4().hex[:12]}")
     model.save(path)
     spark.createDataFrame([(name, time.time(), path)], _REGISTER).coalesce(1).write.mode("append").parquet(_register(spark))

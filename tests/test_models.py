@@ -196,3 +196,20 @@ def test_stored_model_scores_again(spark, sf001):
     assert (test.prediction == test.y).mean() > test.y.value_counts(normalize=True).max()
     with pytest.raises(LookupError):
         models.score_samples(samples, "never stored")
+
+
+def test_forest_in_parts_equals_whole_trees(spark, sf001, monkeypatch):
+    """Splitting large nodes by shared tallies gives the same trees, and leaves the driver few nodes to hold."""
+    from tablelab.operators.ml import forest
+    rows = spark.read.parquet(os.path.join(sf001, "eeg_readings.parquet"))
+    whole = forest.fit_forest(rows, models.FEATURES, "y", 4, 20)
+    monkeypatch.setattr(forest, "PART_ROWS", 300)
+    parts = forest.fit_forest(rows, models.FEATURES, "y", 4, 20)
+    inner = sum(len(top["feature"]) for top in parts.tops)
+    assert len(whole.tops[0]["feature"]) == 1 and 4 * 3 <= inner < 4 * 60
+    assert parts.nodes.filter("part >= 0").agg({"part": "max"}).first()[0] >= 2
+    assert parts.importances() == pytest.approx(whole.importances())
+    a, b = (forest.forest_shares(f, rows, models.FEATURES).select("sample_id", "shares").toPandas()
+            .set_index("sample_id").shares.sort_index() for f in (whole, parts))
+    assert np.array_equal(np.stack(a), np.stack(b))
+    assert len(a) == rows.count()
