@@ -213,3 +213,15 @@ def test_forest_in_parts_equals_whole_trees(spark, sf001, monkeypatch):
             .set_index("sample_id").shares.sort_index() for f in (whole, parts))
     assert np.array_equal(np.stack(a), np.stack(b))
     assert len(a) == rows.count()
+
+
+def test_cut_trees_equal_shallow_ones():
+    """One deep tree answers every smaller depth of a search."""
+    from tablelab.operators.ml import forest
+    rng = np.random.default_rng(3)
+    x, y, w = rng.integers(0, 64, (2000, 9)).astype(np.uint8), rng.integers(0, 3, 2000), rng.integers(0, 3, 2000)
+    key = np.array([5], np.uint64)
+    deep, passed, _ = forest._grow(x, y, w, key, 0, 20, 3, (2, 6, 20))
+    for depth in (2, 6, 20):
+        alone, ends, _ = forest._grow(x, y, w, key, 0, depth, 3, (depth,))
+        assert np.array_equal(deep["share"][passed[depth]], alone["share"][ends[depth]])
