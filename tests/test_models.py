@@ -119,6 +119,23 @@ def test_votes_of_smaller_forests_add_up(spark, sf0001):
     assert got[1]["mean_validation_score"] == pytest.approx(sum(alone) / 2, abs=0.1)
 
 
+def test_search_sends_votes_of_bundles(spark, sf0001, monkeypatch):
+    """Whole trees grown in bundles score like trees in parts, and only the sums of their votes leave the tasks."""
+    from tablelab.operators.ml import forest
+    df = spark.createDataFrame(_eeg(spark, sf0001)).selectExpr("*", "int(sample_id % 2) fold")
+
+    def search():
+        found = forest.forest_grid_search(df, models.FEATURES, "y", (3, 14), (2, 5), 2)
+        return [tuple(v for k, v in r.items() if k != "mean_fit_seconds") for r in found]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(forest, "_dealt", None)
+        bundles = search()
+    monkeypatch.setattr(forest, "SEARCH_ROWS", 0)
+    monkeypatch.setattr(forest, "PART_ROWS", 50)
+    assert search() == bundles
+
+
 def test_grid_searches(spark, sf0001):
     f = models.forest_grid_search(spark, sf0001).collect()
     assert len(f) == 16 and sum(r.best for r in f) == 1
